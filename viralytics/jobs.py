@@ -8,15 +8,33 @@ written.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from .operators import authors, distribution, virality
+from pyspark.sql import functions as F
+
+from .operators import (
+    authors,
+    controversy,
+    distribution,
+    quality,
+    sampling,
+    sentiment,
+    snapshots,
+    virality,
+    vocabulary,
+)
 from .operators.clean import clean_posts
 from .session import output_dir
 from .sources.sinks import report_round_trip
-from .sources.tables import read_submissions
+from .sources.tables import (
+    read_comments,
+    read_month,
+    read_sentiment_examples,
+    read_stop_words,
+    read_submissions,
+)
 
 
 def _report_path(spark: SparkSession, name: str) -> str:
@@ -127,3 +145,153 @@ def distinct_authors_approx_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def author_prior_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.author_prior_history(_clean(spark, data_dir))
+
+
+# --- sampling and data quality ------------------------------------------------------
+
+def hash_sample_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2 % of posts by a hash of their id."""
+    return sampling.hash_sample(read_submissions(spark, data_dir), n=200)
+
+
+def train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.train_test_split(read_submissions(spark, data_dir), test_share=20).select("id", "split")
+
+
+def first_posts_by_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 500,000 post rows in id order (development subset)."""
+    return sampling.first_rows(read_submissions(spark, data_dir), 500_000)
+
+
+def month_partition_read_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump month 2023-06 of the posts."""
+    return read_month(read_submissions(spark, data_dir), 2023, 6)
+
+
+def late_arrival_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrival_counts(read_submissions(spark, data_dir), read_comments(spark, data_dir))
+
+
+def orphan_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_comments(read_comments(spark, data_dir), read_submissions(spark, data_dir))
+
+
+def comment_count_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.comment_count_reconciliation(read_submissions(spark, data_dir), read_comments(spark, data_dir))
+
+
+def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    return os.path.join(output_dir(spark), "tables", f"{os.path.basename(data_dir.rstrip('/'))}-{key}", name)
+
+
+def latest_submission_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the post dump into the current-posts table and return that table."""
+    table = _table_path(spark, data_dir, "submissions_current")
+    return snapshots.upsert_latest(spark, table, read_submissions(spark, data_dir), "submissions")
+
+
+def latest_comment_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the comment dump into the current-comments table and return that table."""
+    table = _table_path(spark, data_dir, "comments_current")
+    return snapshots.upsert_latest(spark, table, read_comments(spark, data_dir), "comments")
+
+
+# --- vocabulary ----------------------------------------------------------------------
+
+def title_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vocabulary.title_tokens(read_submissions(spark, data_dir), read_stop_words(spark, data_dir))
+
+
+def _title_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vocabulary.title_documents(_clean(spark, data_dir), read_stop_words(spark, data_dir))
+
+
+def title_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vocabulary.title_vocabulary(_title_docs(spark, data_dir))
+
+
+def viral_vocabulary_tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = _title_docs(spark, data_dir)
+    result = vocabulary.viral_vocabulary_tfidf(docs, vocabulary.title_vocabulary(docs))
+    return report_round_trip(result, _report_path(spark, "viral_vocabulary_tfidf"))
+
+
+def distinctive_viral_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = _title_docs(spark, data_dir)
+    return vocabulary.distinctive_viral_words(docs, vocabulary.title_vocabulary(docs))
+
+
+# --- sentiment -----------------------------------------------------------------------
+
+def _sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the sentiment model, save it, and return the saved table."""
+    path = _table_path(spark, data_dir, "sentiment_model")
+    sentiment.train_sentiment_model(read_sentiment_examples(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def train_sentiment_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sentiment_model(spark, data_dir)
+
+
+def title_sentiment_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts = read_submissions(spark, data_dir).select("id", "title")
+    return sentiment.label_texts(posts, "title", _sentiment_model(spark, data_dir))
+
+
+def comment_sentiment_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled = controversy.comment_sentiment_labels(read_comments(spark, data_dir), _sentiment_model(spark, data_dir))
+    return labelled.drop("score")
+
+
+def sentiment_model_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sentiment.sentiment_model_evaluation(read_sentiment_examples(spark, data_dir))
+
+
+def _labelled_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = _clean(spark, data_dir)
+    titled = clean.where(F.col("title").isNotNull() & (F.length("title") > 10))
+    return sentiment.label_texts(titled, "title", _sentiment_model(spark, data_dir))
+
+
+def sentiment_engagement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    result = sentiment.sentiment_engagement(_labelled_titles(spark, data_dir))
+    return report_round_trip(result, _report_path(spark, "sentiment_engagement"))
+
+
+def community_sentiment_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    result = sentiment.community_sentiment_mix(_labelled_titles(spark, data_dir))
+    return report_round_trip(result, _report_path(spark, "community_sentiment_mix"))
+
+
+# --- controversy ---------------------------------------------------------------------
+
+def _spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled = controversy.comment_sentiment_labels(read_comments(spark, data_dir), _sentiment_model(spark, data_dir))
+    return controversy.sentiment_spread(labelled)
+
+
+def comment_sentiment_spread_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _spread(spark, data_dir)
+
+
+def controversy_vs_consensus_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    joined = controversy.spread_with_posts(_spread(spark, data_dir), read_submissions(spark, data_dir))
+    result = controversy.controversy_vs_consensus(joined)
+    return report_round_trip(result, _report_path(spark, "controversy_vs_consensus"))
+
+
+def top_controversial_communities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    joined = controversy.spread_with_posts(_spread(spark, data_dir), read_submissions(spark, data_dir))
+    result = controversy.top_controversial_communities(joined)
+    return report_round_trip(result, _report_path(spark, "top_controversial_communities"))
+
+
+def controversy_rate_per_post_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return controversy.controversy_rate_per_post(read_comments(spark, data_dir))
+
+
+def controversy_label_agreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    rates = controversy.controversy_rate_per_post(read_comments(spark, data_dir))
+    return controversy.controversy_label_agreement(_spread(spark, data_dir), rates)
