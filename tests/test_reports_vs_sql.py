@@ -10,25 +10,8 @@ from viralytics.operators import sql as reference_sql
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
-JOBS = {
-    "clean_posts": jobs.clean_posts_job,
-    "community_virality_absolute": jobs.community_virality_absolute_job,
-    "community_virality_relative": jobs.community_virality_relative_job,
-    "viral_rate_by_hour": jobs.viral_rate_by_hour_job,
-    "viral_rate_by_weekday": jobs.viral_rate_by_weekday_job,
-    "hour_weekday_heatmap": jobs.hour_weekday_heatmap_job,
-    "community_monthly_trend": jobs.community_monthly_trend_job,
-    "viral_flag_summary": jobs.viral_flag_summary_job,
-    "score_percentiles": jobs.score_percentiles_job,
-    "score_bucket_distribution": jobs.score_bucket_distribution_job,
-    "score_concentration": jobs.score_concentration_job,
-    "gini_coefficient": jobs.gini_coefficient_job,
-    "lorenz_cut_shares": jobs.lorenz_cut_shares_job,
-    "author_history": jobs.author_history_job,
-    "author_activity_buckets": jobs.author_activity_buckets_job,
-    "top_authors_by_posts": jobs.top_authors_by_posts_job,
-    "author_prior_history": jobs.author_prior_history_job,
-}
+# Every query with a reference statement; the job is ``jobs.<name>_job``.
+JOBS = {name: getattr(jobs, f"{name}_job") for name in reference_sql.names()}
 
 DIRS = [os.path.join(DATA_ROOT, "sf0.01"), os.path.join(DATA_ROOT, "odd")]
 

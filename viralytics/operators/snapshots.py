@@ -61,10 +61,12 @@ def latest_comments(df: DataFrame) -> DataFrame:
 
 
 def upsert_latest(spark: SparkSession, table: str, updates: DataFrame, kind: str,
-                  buckets: int = 64) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Upsert ``updates`` into the id-keyed table at ``table`` and return the table.
 
-    The table is partitioned by ``id_bucket`` = hash(id) mod ``buckets``.  Only
+    The table is partitioned by ``id_bucket`` = hash(id) mod ``buckets``
+    (default: the session's shuffle partition count, which a cluster sizes to
+    its data).  Only
     the buckets that ``updates`` touch are read, merged with the new rows and
     rewritten (dynamic partition overwrite); an older snapshot never replaces a
     newer one because the merge keeps the winner by precedence.  The merged
@@ -72,6 +74,7 @@ def upsert_latest(spark: SparkSession, table: str, updates: DataFrame, kind: str
     the overwrite never reads the files it replaces.
     """
     merge = latest_submissions if kind == "submissions" else latest_comments
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = updates.columns
     bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
     fresh = merge(updates).withColumn(BUCKET, bucket)
@@ -82,9 +85,11 @@ def upsert_latest(spark: SparkSession, table: str, updates: DataFrame, kind: str
     else:
         merged = fresh
     staged = scratch_path(spark, f"upsert-{kind}")
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
+    # One writer per bucket: each bucket folder gets one file per upsert.
+    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
     (
         spark.read.parquet(staged)
+        .repartition(BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
