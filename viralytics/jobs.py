@@ -18,6 +18,8 @@ from .operators import (
     authors,
     controversy,
     distribution,
+    features,
+    models,
     quality,
     sampling,
     sentiment,
@@ -26,6 +28,7 @@ from .operators import (
     vocabulary,
 )
 from .operators.clean import clean_posts
+from .plans import modeling
 from .session import output_dir
 from .sources.sinks import report_round_trip
 from .sources.tables import (
@@ -295,3 +298,87 @@ def controversy_rate_per_post_job(spark: SparkSession, data_dir: str) -> DataFra
 def controversy_label_agreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = controversy.controversy_rate_per_post(read_comments(spark, data_dir))
     return controversy.controversy_label_agreement(_spread(spark, data_dir), rates)
+
+
+# --- features and models ---------------------------------------------------------------
+
+def _model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    return _table_path(spark, data_dir, os.path.join("models", name))
+
+
+def comment_regression_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.comment_regression_features(read_submissions(spark, data_dir))
+
+
+def viral_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.viral_features(read_submissions(spark, data_dir))
+
+
+def _controversy_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    rates = controversy.controversy_rate_per_post(read_comments(spark, data_dir))
+    return features.controversy_features(rates, read_submissions(spark, data_dir))
+
+
+def controversy_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _controversy_features(spark, data_dir)
+
+
+def community_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.community_index(read_submissions(spark, data_dir))
+
+
+def class_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, _ = models.split(features.viral_features(read_submissions(spark, data_dir)))
+    return features.class_weights(train)
+
+
+def feature_scaling_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, _ = models.split(features.comment_regression_features(read_submissions(spark, data_dir)))
+    return features.feature_scaling_stats(train)
+
+
+def comment_count_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.comment_count_regression(
+        read_submissions(spark, data_dir), _model_dir(spark, data_dir, "comment_count_regression")
+    )
+
+
+def regression_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.regression_feature_importance(
+        read_submissions(spark, data_dir), _model_dir(spark, data_dir, "regression_feature_importance")
+    )
+
+
+def comment_regression_with_community_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.comment_regression_with_community(read_submissions(spark, data_dir))
+
+
+def viral_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.viral_classifier(read_submissions(spark, data_dir), _model_dir(spark, data_dir, "viral_classifier"))
+
+
+def controversy_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.controversy_classifier(
+        _controversy_features(spark, data_dir), _model_dir(spark, data_dir, "controversy_classifier")
+    )
+
+
+def viral_classifier_with_author_prior_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = authors.with_author_prior(clean_posts(read_submissions(spark, data_dir)))
+    extra = ["prior_posts", "prior_viral_rate"]
+    return modeling.compare_with_extra(
+        features.viral_features(rows, extra=extra), features.VIRAL_FEATURES, extra, weighted_lr=True, lr_iter=10
+    )
+
+
+def controversy_classifier_with_spread_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    spread = _spread(spark, data_dir).select(
+        F.col("post_id").alias("_pid"), "mean_sentiment", "sentiment_variance"
+    )
+    rows = _controversy_features(spark, data_dir)
+    joined = rows.join(spread, rows["id"] == spread["_pid"], "left").drop("_pid").fillna(
+        0.0, ["mean_sentiment", "sentiment_variance"]
+    )
+    return modeling.compare_with_extra(
+        joined, features.CONTROVERSY_FEATURES, ["mean_sentiment", "sentiment_variance"], weighted_lr=False, lr_iter=20
+    )

@@ -92,29 +92,36 @@ def distinct_authors_approx(clean: DataFrame, buckets=ACTIVITY_BUCKETS, lg_k: in
     return by_bucket.unionByName(overall).select("activity_bucket", F.col("approx_authors").cast("bigint"))
 
 
-def author_prior_history(clean: DataFrame) -> DataFrame:
-    """For each clean row: the author's earlier clean rows and how many went viral.
+def with_author_prior(clean: DataFrame) -> DataFrame:
+    """Clean rows with the author's earlier clean rows and how many went viral.
 
     "Earlier" = strictly smaller ``created_utc``; rows in the same second are
     not prior to each other, repeated rows count again.  Rows are first
     aggregated per (author, second); running totals are then taken per
     (author, UTC day) slice and offset by the author's earlier days, so an
     author with a large share of all posts is spread over one task per day.
+    The totals join back on (author, second), which is unique on that side.
     """
     viral = F.when(viral_flag(), 1).otherwise(0)
     per_second = clean.where(F.col("author").isNotNull()).groupBy("author", "created_utc").agg(
         F.count(F.lit(1)).alias("n"), F.sum(viral).alias("v")
     ).withColumn("day", F.call_function("div", F.col("created_utc"), F.lit(86400)))
     prior = grouped_running_sums(per_second, ["author"], "created_utc", "day", ["n", "v"]).select(
-        "author", "created_utc", F.col("before_n").alias("prior_posts"), F.col("before_v").alias("prior_viral")
+        "author", "created_utc", F.col("before_n").alias("_pp"), F.col("before_v").alias("_pv")
     )
-    rows = clean.select("id", "author", "created_utc")
-    out = rows.join(prior, ["author", "created_utc"], "left")
+    out = clean.join(prior, ["author", "created_utc"], "left")
+    posts = F.coalesce(F.col("_pp"), F.lit(0)).cast("bigint")
+    vir = F.coalesce(F.col("_pv"), F.lit(0)).cast("bigint")
     return out.select(
-        "id",
-        "author",
-        "created_utc",
-        F.coalesce(F.col("prior_posts"), F.lit(0)).cast("bigint").alias("prior_posts"),
-        F.coalesce(F.col("prior_viral"), F.lit(0)).cast("bigint").alias("prior_viral"),
-        F.when(F.col("prior_posts") > 0, F.col("prior_viral") / F.col("prior_posts")).alias("prior_viral_rate"),
+        *clean.columns,
+        posts.alias("prior_posts"),
+        vir.alias("prior_viral"),
+        F.when(posts > 0, vir / posts).alias("prior_viral_rate"),
+    )
+
+
+def author_prior_history(clean: DataFrame) -> DataFrame:
+    """For each clean row: id, author, time, earlier posts, earlier viral posts, rate."""
+    return with_author_prior(clean).select(
+        "id", "author", "created_utc", "prior_posts", "prior_viral", "prior_viral_rate"
     )

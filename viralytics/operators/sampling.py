@@ -30,22 +30,20 @@ def train_test_split(df: DataFrame, test_share: int = 20, key: str = "id") -> Da
     )
 
 
-def first_rows(df: DataFrame, n: int, order: Sequence[str] = ("id", "retrieved_on", "created_utc"),
-               partitions: int | None = None) -> DataFrame:
-    """The first ``n`` rows in ``order`` (ascending, NULL first key dropped).
+def global_positions(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Add ``_position`` = 0-based rank of each row in ascending ``order`` (NULLs first).
 
     Rows are range-partitioned and sorted by ``order`` (Spark's distributed
-    sort); each row's global position is its position inside its range plus
-    the row counts of all earlier ranges.  Only those counts (one per range)
-    travel between stages, so no task ever holds more than one range, however
-    large ``n`` is.
+    sort); a row's position is its place inside its range plus the row counts
+    of all earlier ranges.  Only those counts (one per range) are combined, so
+    no task ever holds more than one range.  Rows tied on every ``order``
+    column are interchangeable; their relative positions are arbitrary.
     """
-    cols = list(order)
-    nparts = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    cols = [F.col(c).asc_nulls_first() for c in order]
+    nparts = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        df.where(F.col(cols[0]).isNotNull())
-        .repartitionByRange(int(nparts), *[F.col(c).asc_nulls_first() for c in cols])
-        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in cols])
+        df.repartitionByRange(nparts, *cols)
+        .sortWithinPartitions(*cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
     )
@@ -55,6 +53,14 @@ def first_rows(df: DataFrame, n: int, order: Sequence[str] = ("id", "retrieved_o
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     return (
         ranged.join(F.broadcast(offsets), "_part")
-        .where(F.col("_offset") + F.col("_pos") < F.lit(n))
+        .withColumn("_position", F.col("_offset") + F.col("_pos"))
         .drop("_part", "_pos", "_offset")
     )
+
+
+def first_rows(df: DataFrame, n: int, order: Sequence[str] = ("id", "retrieved_on", "created_utc")) -> DataFrame:
+    """The first ``n`` rows in ``order`` (ascending; rows with a NULL first key dropped),
+    without gathering them in one task however large ``n`` is."""
+    cols = list(order)
+    ranked = global_positions(df.where(F.col(cols[0]).isNotNull()), cols)
+    return ranked.where(F.col("_position") < F.lit(n)).drop("_position")
