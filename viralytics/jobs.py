@@ -29,6 +29,9 @@ from .operators import (
 )
 from .operators.clean import clean_posts
 from .plans import modeling
+from .sources import ingest
+from .sources.schemas import SCHEMAS
+from .streaming import jobs as streaming
 from .session import output_dir
 from .sources.sinks import report_round_trip
 from .sources.tables import (
@@ -37,6 +40,8 @@ from .sources.tables import (
     read_sentiment_examples,
     read_stop_words,
     read_submissions,
+    stream_location,
+    table_path,
 )
 
 
@@ -382,3 +387,56 @@ def controversy_classifier_with_spread_job(spark: SparkSession, data_dir: str) -
     return modeling.compare_with_extra(
         joined, features.CONTROVERSY_FEATURES, ["mean_sentiment", "sentiment_variance"], weighted_lr=False, lr_iter=20
     )
+
+
+# --- ingestion -------------------------------------------------------------------------
+
+def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    target = _table_path(spark, data_dir, f"ingested_{kind}")
+    counts = ingest.ingest(spark, table_path(data_dir, kind), target, kind)
+    report_round_trip(counts, _report_path(spark, f"ingest_{kind}_counts"))
+    return ingest.read_good(spark, target, kind)
+
+
+def ingest_submissions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the post dump; good rows go to a month-partitioned table, bad rows to quarantine."""
+    return _ingest(spark, data_dir, "submissions")
+
+
+def ingest_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the comment dump; good rows go to a month-partitioned table, bad rows to quarantine."""
+    return _ingest(spark, data_dir, "comments")
+
+
+# --- streaming -------------------------------------------------------------------------
+
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    folder, glob = stream_location(data_dir, name)
+    return streaming.read_stream(spark, folder, SCHEMAS[name], glob)
+
+
+def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    base = _table_path(spark, data_dir, os.path.join("streams", name))
+    return os.path.join(base, "table"), os.path.join(base, "checkpoint")
+
+
+def stream_comment_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, data_dir, "comment_snapshots")
+    return streaming.comment_snapshots(spark, _stream(spark, data_dir, "comments"), table, ckpt)
+
+
+def stream_post_comment_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, data_dir, "post_comment_counts")
+    return streaming.post_comment_counts(spark, _stream(spark, data_dir, "comments"), table, ckpt)
+
+
+def stream_hourly_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, data_dir, "hourly_activity")
+    return streaming.hourly_activity(
+        spark, _stream(spark, data_dir, "submissions"), _stream(spark, data_dir, "comments"), table, ckpt
+    )
+
+
+def stream_viral_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, data_dir, "viral_alerts")
+    return streaming.viral_alerts(spark, _stream(spark, data_dir, "submissions"), table, ckpt)

@@ -96,3 +96,34 @@ def upsert_latest(spark: SparkSession, table: str, updates: DataFrame, kind: str
         .parquet(table)
     )
     return spark.read.parquet(table).select(*columns)
+
+
+def upsert_by_key(spark: SparkSession, table: str, updates: DataFrame, keys: list[str],
+                  buckets: int | None = None) -> None:
+    """Replace the rows of ``table`` whose ``keys`` occur in ``updates`` by the update
+    rows (one per key), touching only the hash buckets the updates fall in.
+
+    Used by streaming sinks whose updates carry the full current value of a key;
+    re-applying the same updates leaves the table unchanged.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    columns = updates.columns
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    fresh = updates.withColumn(BUCKET, bucket)
+    if path_exists(spark, table):
+        touched = fresh.select(BUCKET).distinct()
+        current = spark.read.parquet(table).join(touched, BUCKET, "left_semi")
+        kept = current.join(fresh.select(*keys), keys, "left_anti")
+        merged = kept.select(*columns, BUCKET).unionByName(fresh.select(*columns, BUCKET))
+    else:
+        merged = fresh
+    staged = scratch_path(spark, "upsert-by-key")
+    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
+    (
+        spark.read.parquet(staged)
+        .repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(table)
+    )

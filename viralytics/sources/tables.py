@@ -53,3 +53,13 @@ def read_month(df: DataFrame, year: int, month: int) -> DataFrame:
     table is pruned to one folder and a flat file gets a pushed-down predicate.
     """
     return df.where((F.col("yyyy") == F.lit(year)) & (F.col("mm") == F.lit(month)))
+
+
+def stream_location(root: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter to stream table ``name`` under ``root``: the
+    table's own folder, or ``root`` filtered to ``<name>.parquet`` when the table
+    is a single file."""
+    direct = os.path.join(root, f"{name}.parquet")
+    if os.path.isfile(direct):
+        return root, f"{name}.parquet"
+    return table_path(root, name), None
