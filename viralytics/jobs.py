@@ -28,7 +28,7 @@ from .operators import (
     vocabulary,
 )
 from .operators.clean import clean_posts
-from .plans import modeling
+from .plans import modeling, refresh, reports, scoring
 from .sources import ingest
 from .sources.schemas import SCHEMAS
 from .streaming import jobs as streaming
@@ -440,3 +440,30 @@ def stream_hourly_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_viral_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _stream_paths(spark, data_dir, "viral_alerts")
     return streaming.viral_alerts(spark, _stream(spark, data_dir, "submissions"), table, ckpt)
+
+
+# --- report suite, scoring and refresh ---------------------------------------------------
+
+def run_report_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the exploratory reports over the post dump, one CSV each; return their row counts."""
+    out = _table_path(spark, data_dir, "report_suite")
+    return reports.run_report_suite(read_submissions(spark, data_dir), out)
+
+
+def score_new_posts_viral_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the viral model on all dump months before the newest one, save it, then
+    score the newest month's clean posts with the saved model."""
+    posts = read_submissions(spark, data_dir)
+    year, month = scoring.latest_month(posts)
+    model_dir = _model_dir(spark, data_dir, "viral_scoring")
+    scoring.train_viral_model(posts, scoring.month_key(year, month), model_dir)
+    out = _table_path(spark, data_dir, "viral_predictions")
+    return scoring.score_month(spark, posts, year, month, model_dir, out)
+
+
+def incremental_monthly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the refresh state up to date with the dumps, month by month; returns the step log."""
+    state = _table_path(spark, data_dir, "monthly_refresh")
+    return refresh.incremental_monthly_refresh(
+        spark, read_submissions(spark, data_dir), read_comments(spark, data_dir), state
+    )

@@ -99,6 +99,11 @@ def with_community(train: DataFrame, test: DataFrame, cap: int | None = None,
     return attach_index(train, index, out=out, cap=cap), attach_index(test, index, out=out, cap=cap)
 
 
+def classifier_pipeline(features: Sequence[str], estimator) -> Pipeline:
+    """Assembler, std-only scaler and ``estimator``, as the classifiers use them."""
+    return _pipeline(features, estimator)
+
+
 def logistic(weighted: bool, max_iter: int) -> LogisticRegression:
     lr = LogisticRegression(regParam=0.01, maxIter=max_iter, labelCol="label", featuresCol="features")
     if weighted:

@@ -72,7 +72,12 @@ def ingest(spark: SparkSession, source: str, target: str, kind: str) -> DataFram
     """Read ``source`` with the declared schema, validate, write to ``target``;
     return one row of counts (good_rows, quarantined_rows) for this source."""
     schema = SUBMISSIONS if kind == "submissions" else COMMENTS
-    raw = spark.read.schema(schema).parquet(source)
+    return ingest_rows(spark, spark.read.schema(schema).parquet(source), target, kind)
+
+
+def ingest_rows(spark: SparkSession, raw: DataFrame, target: str, kind: str) -> DataFrame:
+    """Validate the dump rows ``raw`` and write them to ``target``, replacing only
+    the (status, month) folders they fall in; return their counts."""
     checked = submission_problems(raw) if kind == "submissions" else comment_problems(raw)
     checked = checked.withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
