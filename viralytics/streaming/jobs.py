@@ -6,8 +6,8 @@ keeps what it must remember in Spark's checkpointed state store, and writes
 its result table through ``foreachBatch`` as keyed upserts.  Every sink write
 is idempotent (re-applying a micro-batch after a crash leaves the table as it
 was), and the checkpoint records which files were consumed, so a restart
-resumes without losing or double-applying rows.  No watermark is set: the
-contracts accept late rows of any age, so state is kept for every key; use
+resumes without losing or double-applying rows.  No watermark is set: late
+rows of any age must still count, so state is kept for every key; use
 the RocksDB state store provider on large inputs (set by :func:`state_conf`).
 """
 
