@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,11 +23,20 @@ def read_report(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("header", True).csv(path)
 
 
+def run_folder(path: str) -> str:
+    """A new folder under ``path`` for one run: UTC start time, then a random tag,
+    so runs sort by time and two runs never share files."""
+    return os.path.join(path, time.strftime("run-%Y%m%dT%H%M%SZ", time.gmtime()) + f"-{uuid.uuid4().hex[:8]}")
+
+
 def report_round_trip(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a report and return the written rows, so the result is
-    computed once and what callers see is exactly what was written."""
-    write_report(df, path)
-    return read_report(df.sparkSession, path, df.schema)
+    """Write ``df`` as a report in a new run folder under ``path`` and return the
+    written rows, so the result is computed once and what callers see is exactly
+    what was written.  Each run has its own folder, so a later run never replaces
+    the files behind a DataFrame an earlier run returned."""
+    folder = run_folder(path)
+    write_report(df, folder)
+    return read_report(df.sparkSession, folder, df.schema)
 
 
 def write_partitioned(df: DataFrame, path: str, by=("yyyy", "mm"), mode: str = "overwrite") -> None:
