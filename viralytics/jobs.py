@@ -18,6 +18,7 @@ from .operators import (
     authors,
     controversy,
     distribution,
+    lifetime,
     features,
     models,
     quality,
@@ -205,6 +206,18 @@ def latest_comment_snapshots_job(spark: SparkSession, data_dir: str) -> DataFram
     return snapshots.upsert_latest(spark, table, read_comments(spark, data_dir), "comments")
 
 
+# --- snapshot growth ---------------------------------------------------------------
+
+def post_lifetime_engagement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: growth in score and comments from its first to its latest dump snapshot."""
+    return lifetime.post_lifetime_engagement(read_submissions(spark, data_dir))
+
+
+def engagement_growth_by_group_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast viral and average posts gain score and comments between snapshots."""
+    return lifetime.engagement_growth_by_group(lifetime.post_lifetime_engagement(read_submissions(spark, data_dir)))
+
+
 # --- vocabulary ----------------------------------------------------------------------
 
 def title_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
