@@ -19,6 +19,7 @@ from .operators import (
     controversy,
     distribution,
     lifetime,
+    overlap,
     features,
     models,
     quality,
@@ -156,6 +157,11 @@ def author_prior_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.author_prior_history(_clean(spark, data_dir))
 
 
+def community_author_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared real post authors for every pair of the 20 communities with the most authors."""
+    return overlap.community_author_overlap(read_submissions(spark, data_dir))
+
+
 # --- sampling and data quality ------------------------------------------------------
 
 def hash_sample_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
