@@ -34,7 +34,7 @@ from .plans import modeling, refresh, reports, scoring
 from .sources import ingest
 from .sources.schemas import SCHEMAS
 from .streaming import jobs as streaming
-from .session import output_dir
+from .session import output_dir, spread
 from .sources.sinks import report_round_trip
 from .sources.tables import (
     read_comments,
@@ -263,7 +263,7 @@ def train_sentiment_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_sentiment_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = read_submissions(spark, data_dir).select("id", "title")
+    posts = spread(read_submissions(spark, data_dir).select("id", "title"), "id")
     return sentiment.label_texts(posts, "title", _sentiment_model(spark, data_dir))
 
 
@@ -278,8 +278,14 @@ def sentiment_model_evaluation_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def _labelled_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _clean(spark, data_dir)
-    titled = clean.where(F.col("title").isNotNull() & (F.length("title") > 10))
-    return sentiment.label_texts(titled, "title", _sentiment_model(spark, data_dir))
+    titled = clean.where(F.col("title").isNotNull() & (F.length("title") > 10)).select(
+        "id", "community", "score", "num_comments", "title"
+    )
+    # Only the columns the title reports use travel with each label.
+    return sentiment.label_texts(
+        spread(titled, "id"), "title", _sentiment_model(spark, data_dir),
+        keep=["id", "community", "score", "num_comments"],
+    )
 
 
 def sentiment_engagement_job(spark: SparkSession, data_dir: str) -> DataFrame:

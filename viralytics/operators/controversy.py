@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import count_true, mean_half_up, post_id
 from .clean import rated_comments, usable_comments
 from .sentiment import POSITIVE, label_texts
+from ..session import spread
 
 
 def comment_sentiment_labels(comments: DataFrame, model: DataFrame) -> DataFrame:
@@ -15,6 +16,8 @@ def comment_sentiment_labels(comments: DataFrame, model: DataFrame) -> DataFrame
     rows = usable_comments(comments).select(
         F.col("id").alias("comment_id"), post_id("link_id").alias("post_id"), "body", "score"
     )
+    # Tokenizing is the costly part: make sure every core gets comments to score.
+    rows = spread(rows, "comment_id")
     labelled = label_texts(rows, "body", model, keep=["comment_id", "post_id", "score"])
     return labelled.select(
         "comment_id",

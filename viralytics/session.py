@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for hour/weekday/month of epoch seconds,
 # adaptive execution for partition coalescing and skewed joins.
@@ -71,3 +71,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` over every core when it has fewer
+    partitions than the cluster has cores; otherwise return it unchanged.
+
+    Meant for rows read straight from files ahead of CPU-heavy per-row work
+    (tokenizing, model fitting): one large file with a single row group is read
+    by one task, and everything after the read would run on one core.  A table
+    stored in many files already has enough partitions, so on a cluster this
+    adds no shuffle.  ``df`` must not contain a shuffle of its own (counting its
+    partitions would run it); persisted DataFrames are fine.  Streaming
+    DataFrames are returned as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
