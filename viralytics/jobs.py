@@ -227,11 +227,14 @@ def engagement_growth_by_group_job(spark: SparkSession, data_dir: str) -> DataFr
 # --- vocabulary ----------------------------------------------------------------------
 
 def title_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vocabulary.title_tokens(read_submissions(spark, data_dir), read_stop_words(spark, data_dir))
+    posts = spread(read_submissions(spark, data_dir).select("id", "title"), "id")
+    return vocabulary.title_tokens(posts, read_stop_words(spark, data_dir))
 
 
 def _title_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vocabulary.title_documents(_clean(spark, data_dir), read_stop_words(spark, data_dir))
+    # Tokenizing titles is the costly part: make sure every core gets titles.
+    posts = spread(_clean(spark, data_dir).select("id", "title", "score", "num_comments"), "id")
+    return vocabulary.title_documents(posts, read_stop_words(spark, data_dir))
 
 
 def title_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
