@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import md5_bucket
+from ..session import written
 
 
 def hash_sample(df: DataFrame, n: int = 200, key: str = "id", modulus: int = 10000) -> DataFrame:
@@ -35,17 +36,20 @@ def global_positions(df: DataFrame, order: Sequence[str], partitions: int | None
 
     Rows are range-partitioned and sorted by ``order`` (Spark's distributed
     sort); a row's position is its place inside its range plus the row counts
-    of all earlier ranges.  Only those counts (one per range) are combined, so
-    no task ever holds more than one range.  Rows tied on every ``order``
+    of all earlier ranges.  The ranged rows are written once to the shared
+    checkpoint folder: range boundaries come from a sample, so computing them
+    again for the counts could cut the ranges elsewhere.  Only the counts (one
+    per range) are combined, so no task ever holds more than one range.  Rows tied on every ``order``
     column are interchangeable; their relative positions are arbitrary.
     """
     cols = [F.col(c).asc_nulls_first() for c in order]
     nparts = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = written(
         df.repartitionByRange(nparts, *cols)
         .sortWithinPartitions(*cols)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33)),
+        "ranged",
     )
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

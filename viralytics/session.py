@@ -32,17 +32,24 @@ def build_session(app_name: str = "viralytics", master: str | None = None, conf:
     return spark
 
 
+_OWN_FOLDERS: dict[str, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to storage every executor can reach.  Only when
-    it is unset (local runs and tests) a fresh folder is made under the system
-    temporary directory and registered on the session.
+    On a cluster this must be set to storage every executor can reach; without it
+    a ``ValueError`` says so.  Only a local session (tests, a laptop) gets a fresh
+    folder under the system temporary directory, one per application.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = tempfile.mkdtemp(prefix="viralytics-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
+        context = spark.sparkContext
+        if not context.master.startswith("local[") and context.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        current = _OWN_FOLDERS.get(context.applicationId)
+        if not current:
+            current = _OWN_FOLDERS[context.applicationId] = tempfile.mkdtemp(prefix="viralytics-ckpt-")
     spark.sparkContext.setCheckpointDir(current)
     return current
 
@@ -65,6 +72,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and return
+    the table.  Later steps read the files: they recompute nothing, and a lost
+    executor costs at most the tasks it was running."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
