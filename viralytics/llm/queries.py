@@ -5,9 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import written
 from .columns import id_fold, read_corpus
 from .decontaminate import find_test_passages, hit_words
 from .language_id import identify_languages, learn_dictionaries
+from .line_dedup import drop_boilerplate
+from .mixing import cycled_weights, mix_sources
+from .quality import ACCEPT, fit_quality, quality_score, statistics_of
+from .url_filter import judge_urls
+
+URL_RULES = (
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +52,35 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("language.margin").alias("margin"),
         F.col("language.accepted").alias("accepted"),
     )
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each crawled page's URL may be used, and the rule that says so."""
+    judged = judge_urls(read_corpus(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "judgement.host", "judgement.path", "judgement.rule", "judgement.verdict")
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that its source repeats on many documents."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return drop_boilerplate(docs)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document, learned from the labels outside the held-out fold."""
+    docs = read_corpus(spark, data_dir, "documents")
+    described = written(docs.select("doc_id", statistics_of("text").alias("statistics")), "text-statistics")
+    labels = read_corpus(spark, data_dir, "labels").select("doc_id", "quality").where(id_fold("doc_id", 5) != 0)
+    model = fit_quality(described.join(labels, "doc_id"))
+    return described.select(
+        "doc_id",
+        F.coalesce(id_fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
+        quality_score(model, F.col("statistics")).alias("score"),
+    ).withColumn("predicted", (F.col("score") >= ACCEPT).cast("int"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a weighted mix of the sources takes from each document."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", "source")
+    mixed = mix_sources(docs, cycled_weights(docs, (3, 1, 2)))
+    return mixed.select("doc_id", "source", "mix.size", "mix.source_size", "mix.target", "mix.taken")
