@@ -13,6 +13,7 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -21,14 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STATISTICS = (
-    "log number of words",
     "log mean word length",
     "log share of capitals",
     "log share of marks",
     "log share of digits",
     "log distinct words per log words",
     "log share of one-letter words",
+    "log share of words that repeat the one before",
 )
+#: Every share is taken as if the text also held this much average text, so that a
+#: statistic of a short text stays near the average and says little.
+TYPICAL_CHARS = 100
+TYPICAL_WORDS = 20
 #: Weight of the pooled covariance, and of the sphere, in a class covariance.
 POOLED_WEIGHT = 0.1
 SPHERE_WEIGHT = 0.01
@@ -44,19 +49,20 @@ def text_statistics(text: str | None) -> list[float]:
     """The statistics of ``text``, named in ``STATISTICS``; a missing text counts as empty."""
     data = (text or "").encode("utf-8", "replace")
     words = data.split()
-    n, size = len(words), len(data) or 1
+    n, lengths = len(words), list(map(len, words))
 
-    def share(chars: bytes) -> float:
-        return math.log(0.002 + (len(data) - len(data.translate(None, chars))) / size)
+    def share(chars: bytes, typical: float) -> float:
+        count = len(data) - len(data.translate(None, chars))
+        return math.log((count + TYPICAL_CHARS * typical) / (len(data) + TYPICAL_CHARS))
 
     return [
-        math.log1p(n),
-        math.log1p(sum(map(len, words)) / (n or 1)),
-        share(_CAPITALS),
-        share(_MARKS),
-        share(_DIGITS),
-        math.log1p(len(set(words))) / math.log1p(n or 1),
-        math.log(0.01 + list(map(len, words)).count(1) / (n or 1)),
+        math.log((sum(lengths) + 5 * TYPICAL_WORDS) / (n + TYPICAL_WORDS)),
+        share(_CAPITALS, 0.02),
+        share(_MARKS, 0.02),
+        share(_DIGITS, 0.004),
+        math.log1p(len(set(words)) + TYPICAL_WORDS) / math.log1p(n + TYPICAL_WORDS),
+        math.log((lengths.count(1) + 0.03 * TYPICAL_WORDS) / (n + TYPICAL_WORDS)),
+        math.log((sum(map(eq, words, words[1:])) + 0.005 * TYPICAL_WORDS) / (n + TYPICAL_WORDS)),
     ]
 
 
