@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..session import written
 from .columns import id_fold, read_corpus
 from .decontaminate import find_test_passages, hit_words
+from .inner_products import top_inner_products
 from .language_id import identify_languages, learn_dictionaries
 from .line_dedup import drop_boilerplate
 from .mixing import cycled_weights, mix_sources
@@ -84,3 +85,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", "source")
     mixed = mix_sources(docs, cycled_weights(docs, (3, 1, 2)))
     return mixed.select("doc_id", "source", "mix.size", "mix.source_size", "mix.target", "mix.taken")
+
+
+def nearest_by_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the largest inner product for every hundredth vector."""
+    vectors = read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 100 == 0))
