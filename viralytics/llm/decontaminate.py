@@ -147,3 +147,11 @@ def hit_words(contamination: str = "contamination"):
         F.lit(0).cast("bigint"),
         lambda total, hit: total + hit["last_word"] - hit["first_word"] + 1,
     )
+
+
+def without_test_passages(docs: DataFrame, tests: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no window of any test item, with their own columns."""
+    (found,) = free_names(docs, "contamination")
+    kept = docs if "contamination" not in docs.columns else docs.withColumnRenamed("contamination", found)
+    clean = find_test_passages(kept, tests, text_col).where(F.size("contamination.hits") == 0).drop("contamination")
+    return clean.withColumnsRenamed({found: "contamination"} if found != "contamination" else {}).select(docs.columns)

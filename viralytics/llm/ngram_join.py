@@ -237,3 +237,17 @@ def similar_groups(
         F.col("size").alias("n_shingles"),
         F.when((F.col("size") > 0) & F.col("id").isNotNull(), F.col("group")).otherwise(F.col("id")).alias("component_id"),
     )
+
+
+def one_of_each_group(
+    docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The row of ``docs`` with the smallest id of each similarity group.
+
+    Of rows that repeat an id one stays.  Rows without an id belong to no group and stay,
+    as do missing and empty texts.
+    """
+    groups = similar_groups(docs, n, percent, id_col, text_col)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(id_col)).distinct()
+    kept = docs.join(written(first, "kept-documents"), id_col, "left_semi").dropDuplicates([id_col])
+    return kept.unionByName(docs.where(F.col(id_col).isNull()))

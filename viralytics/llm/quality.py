@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import written
+
 STATISTICS = (
     "log mean word length",
     "log share of capitals",
@@ -148,3 +150,13 @@ def quality_score(model: QualityModel, statistics: Column) -> Column:
             yield pd.Series(model.score(np.stack(batch.to_list())) if len(batch) else [], dtype="float64")
 
     return score(statistics)
+
+
+def keep_good(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", accept: float = ACCEPT
+) -> DataFrame:
+    """The rows of ``docs`` that score at least ``accept``.  The model learns from those whose
+    id is in ``labels`` (``id_col`` and ``quality``)."""
+    described = written(docs.select(id_col, statistics_of(text_col).alias("statistics")), "text-statistics")
+    model = fit_quality(described.join(labels, id_col))
+    return docs.where(quality_score(model, statistics_of(text_col)) >= accept)

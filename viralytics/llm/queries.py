@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import written
@@ -12,6 +12,8 @@ from .inner_products import top_inner_products
 from .language_id import identify_languages, learn_dictionaries
 from .line_dedup import drop_boilerplate
 from .mixing import cycled_weights, mix_sources
+from .ngram_join import similar_groups
+from .personal_data import KINDS, find_personal_data
 from .quality import ACCEPT, fit_quality, quality_score, statistics_of
 from .url_filter import judge_urls
 
@@ -91,3 +93,24 @@ def nearest_by_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vectors with the largest inner product for every hundredth vector."""
     vectors = read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents that share at least 85 percent of their four-word shingles."""
+    return similar_groups(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), n=4, percent=85)
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds email and IP addresses, card and phone numbers."""
+    found = find_personal_data(read_corpus(spark, data_dir, "documents"))
+    strict = F.filter("spans", lambda s: s["strict"])
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(_listed(strict).cast("binary"), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
