@@ -150,26 +150,86 @@ def linked_sets(sizes: np.ndarray, codes: np.ndarray, percent: int) -> np.ndarra
     return near
 
 
-def _links_of_group(percent: int):
-    """Function for one group of texts: pairs that connect all linked ones."""
-
-    def links(group: pa.Table) -> pa.Table:
-        ids = group["id"].to_numpy()
-        lists = group["codes"].combine_chunks()
-        sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-        near = linked_sets(sizes, lists.flatten().to_numpy(), percent)
-        label = np.arange(len(ids))
-        while True:
-            least = np.minimum(label, np.where(near, label, len(ids)).min(axis=1, initial=len(ids)))
-            if (least == label).all():
-                break
-            label = least
-        joined = label != np.arange(len(ids))
-        return pa.table({"a": ids[label[joined]], "b": ids[joined]})
+def possible_links(sizes: np.ndarray, lists: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets can still be similar, given the first n-grams of each, as a square matrix.
+
+    Up to the place where the shorter of two beginnings ends, both sets are known.  What
+    they have in common there, plus all the smaller rest, is the most they can share.
+    """
+    n = len(sizes)
+    ends = np.array([each[-1] for each in lists])
+    known = np.stack([np.searchsorted(each, ends) for each in lists])
+    shared = _overlaps(np.repeat(np.arange(n), list(map(len, lists))), np.concatenate(lists), n)
+    rest = sizes[:, None] - known
+    most = shared + np.minimum(rest, rest.T)
+    near = 100 * most >= percent * (sizes[:, None] + sizes - most)
+    np.fill_diagonal(near, False)
+    return near & (shared > 0)
+
+
+def _groups(table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """Every group in a table of several: the id it meets at, ids, sizes and code lists."""
+    at, low, high, ids, sizes = (table[name].to_numpy() for name in ("at", "low", "high", "id", "size"))
+    lists = table["codes"].combine_chunks()
+    ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
+    codes = np.split(lists.flatten().to_numpy(), ends[:-1])
+    order = np.lexsort((ids, high, low, at))
+    keys = np.stack([at, low, high])[:, order]
+    for rows in np.split(order, np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1):
+        if len(rows) > 1:
+            yield at[rows[0]], ids[rows], sizes[rows], [codes[row] for row in rows]
+
+
+def _still_possible(percent: int):
+    """Function for a table of groups: the texts that can still have a similar one in theirs."""
+
+    def possible(table: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        for at, ids, sizes, lists in _groups(table):
+            kept = ids[possible_links(sizes, lists, percent).any(axis=1)]
+            found.append((np.full(len(kept), at), kept))
+        at, ids = map(np.concatenate, zip(*found))
+        return pa.table({"at": at, "id": ids})
+
+    return possible
+
+
+def _connecting_links(percent: int):
+    """Function for a table of groups: pairs that connect all linked texts of each."""
+
+    def links(table: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        for _, ids, sizes, lists in _groups(table):
+            near = linked_sets(sizes, np.concatenate(lists), percent)
+            label, before = np.arange(len(ids)), None
+            while before is None or (label != before).any():
+                before = label
+                label = np.minimum(label, np.where(near, label, len(ids)).min(axis=1))
+            joined = label != np.arange(len(ids))
+            found.append((ids[label[joined]], ids[joined]))
+        a, b = map(np.concatenate, zip(*found))
+        return pa.table({"a": a, "b": b})
 
     return links
 
 
+def _in_blocks(meetings: DataFrame, lists: DataFrame) -> DataFrame:
+    """Texts with their codes, dealt to tasks group by group.  Of a large group each two
+    blocks of texts form a group of their own; small groups travel together."""
+    sizes = meetings.groupBy("at").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    large = written(sizes.where("blocks > 1"), "large-groups")
+    blocks = F.coalesce("blocks", F.lit(1).cast("bigint"))
+    mine = F.pmod(F.xxhash64("id"), blocks)
+    dealt = meetings.join(large, "at", "left").select(
+        "at", "id", mine.alias("mine"), F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("other")
+    )
+    bins = max(1, meetings.count() // BLOCK)
+    low, high = F.least("mine", "other"), F.greatest("mine", "other")
+    return dealt.select(
+        "at", "id", low.alias("low"), high.alias("high"), F.pmod(F.xxhash64("at", low, high), F.lit(bins)).alias("bin")
+    ).join(lists, "id")
+
+
 def similar_groups(
     docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -183,8 +243,10 @@ def similar_groups(
     their links count for it where it is the smallest id of its copies.
 
     Texts with equal n-grams are compared once.  The others meet at the smallest id that
-    shares a first n-gram with them.  A large group is compared in blocks, each pair of
-    blocks in a task of its own, and gives links that connect it, never all its pairs.
+    shares a first n-gram with them.  Most texts that only meet by chance are ruled out by
+    their first n-grams alone, so whole sets are made for few.  A large group is compared
+    in blocks, each two blocks apart from the others, and gives links that connect it,
+    never all its pairs.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     common = docs.sparkSession.sparkContext.broadcast(_common_codes(rows, n))
@@ -206,30 +268,24 @@ def similar_groups(
     known = written(rows.select("id", described("text").alias("d")).select("id", "d.*"), "ngram-sets")
     usable = known.where(F.col("id").isNotNull() & (F.col("size") > 0))
     classes = written(usable.groupBy("set").agg(F.min("id").alias("one")), "equal-sets")
-    ones = classes.select(F.col("one").alias("id"), "set")
-    firsts = usable.select("id", "set", "first").join(ones, ["id", "set"], "left_semi").select("id", F.explode("first").alias("code"))
+    firsts = usable.select("id", F.explode("first").alias("code"))
     met = written(
         firsts.groupBy("code").agg(F.min("id").alias("at"), F.max("id").alias("last")).where("at < last").select("code", "at"),
         "shared-ngrams",
     )
-    meetings = written(firsts.join(met, "code").select("at", "id").distinct(), "meetings")
-    texts = rows.join(meetings.select("id").distinct(), "id", "left_semi")
-    sets = written(texts.select("id", ordered_codes("text").alias("codes")).where(F.size("codes") > 0), "compared-sets")
-
-    blocks = meetings.groupBy("at").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    large = written(blocks.where("blocks > 1"), "large-groups")
-    mine = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("blocks", F.lit(1)) - 1))
-    dealt = (
-        meetings.join(large, "at", "left")
-        .select("at", "id", F.coalesce(mine, F.lit(0)).alias("mine"), other.alias("other"))
-        .select("at", "id", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
-    )
-    links = (
-        dealt.join(sets, "id")
-        .groupBy("at", "low", "high")
-        .applyInArrow(_links_of_group(percent), "a bigint, b bigint")
-    )
+    ones = classes.select(F.col("one").alias("id"))
+    meetings = written(firsts.join(met, "code").select("at", "id").distinct().join(ones, "id", "left_semi"), "meetings")
+
+    # The upper bits of a code keep its place in the order and are enough to rule pairs out.
+    brief = F.transform("first", lambda code: F.shiftright(code, _BITS - 30).cast("int"))
+    possible = _in_blocks(meetings, usable.select("id", "size", brief.alias("codes")))
+    possible = possible.groupBy("bin").applyInArrow(_still_possible(percent), "at bigint, id bigint")
+    possible = written(possible.distinct(), "possible-links")
+
+    wanted = written(possible.select("id").distinct(), "compared-texts")
+    codes = rows.join(wanted, "id", "left_semi").select("id", ordered_codes("text").alias("codes"))
+    sets = written(codes.where(F.size("codes") > 0).withColumn("size", F.size("codes").cast("bigint")), "compared-sets")
+    links = _in_blocks(possible, sets).groupBy("bin").applyInArrow(_connecting_links(percent), "a bigint, b bigint")
     roots = connected_components(links)
     found = classes.join(roots, F.col("one") == F.col("node"), "left").select("set", F.coalesce("root", "one").alias("group"))
     return known.join(found, "set", "left").select(
