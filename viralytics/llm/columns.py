@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,3 +29,19 @@ def free_names(df: DataFrame, *wanted: str) -> list[str]:
 def id_fold(id_col: str, folds: int) -> Column:
     """Fold 0..folds-1 of a row by the CRC-32 of its id as text; null for a null id."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % F.lit(folds)
+
+
+@contextmanager
+def text_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """While this is open, jobs hand texts to Python workers in batches of ``rows``.
+
+    Spark's usual 10,000 long texts at once take several hundred MB in every worker.  The
+    session's own setting returns afterwards.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
