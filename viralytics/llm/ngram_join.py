@@ -28,7 +28,7 @@ from .components import connected_components
 ORDERS = (0x1B873593CC9E2D51, 0x2545F4914F6CDD1D)
 #: Texts from which the common n-grams are learned, in how many of them a common one
 #: stands, and how many are kept.  This only sets the orders; all texts are compared.
-ORDER_SAMPLE = 5000
+ORDER_SAMPLE = 10_000
 COMMON_TEXTS = 3
 COMMON_LIMIT = 200_000
 #: Texts that one task compares with as many others at once.
@@ -160,7 +160,9 @@ def possible_links(sizes: np.ndarray, lists: list[np.ndarray], percent: int) ->
     n = len(sizes)
     ends = np.array([each[-1] for each in lists])
     known = np.stack([np.searchsorted(each, ends) for each in lists])
-    shared = _overlaps(np.repeat(np.arange(n), list(map(len, lists))), np.concatenate(lists), n)
+    # Shortened codes can repeat in a list; the second one then only matches another second one.
+    numbered = [each * 65536 + np.arange(len(each)) - np.searchsorted(each, each) for each in lists]
+    shared = _overlaps(np.repeat(np.arange(n), list(map(len, lists))), np.concatenate(numbered), n)
     rest = sizes[:, None] - known
     most = shared + np.minimum(rest, rest.T)
     near = 100 * most >= percent * (sizes[:, None] + sizes - most)
@@ -168,17 +170,27 @@ def possible_links(sizes: np.ndarray, lists: list[np.ndarray], percent: int) ->
     return near & (shared > 0)
 
 
-def _groups(table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[np.ndarray]]]:
+def packed(codes: np.ndarray) -> bytes:
+    """The upper 40 bits of each code, which tell the n-grams of a few texts apart."""
+    return (codes >> (_BITS - 39)).astype(">i8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The codes that :func:`packed` has shortened, in the same order."""
+    wide = np.zeros((len(data) // 5, 8), dtype=np.uint8)
+    wide[:, 3:] = np.frombuffer(data, dtype=np.uint8).reshape(-1, 5)
+    return wide.view(">i8").ravel().astype(np.int64) << (_BITS - 39)
+
+
+def _groups(table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[pa.Scalar]]]:
     """Every group in a table of several: the id it meets at, ids, sizes and code lists."""
     at, low, high, ids, sizes = (table[name].to_numpy() for name in ("at", "low", "high", "id", "size"))
-    lists = table["codes"].combine_chunks()
-    ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
-    codes = np.split(lists.flatten().to_numpy(), ends[:-1])
+    codes = table["codes"]
     order = np.lexsort((ids, high, low, at))
     keys = np.stack([at, low, high])[:, order]
     for rows in np.split(order, np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1):
         if len(rows) > 1:
-            yield at[rows[0]], ids[rows], sizes[rows], [codes[row] for row in rows]
+            yield at[rows[0]], ids[rows], sizes[rows], [codes[int(row)] for row in rows]
 
 
 def _still_possible(percent: int):
@@ -187,7 +199,8 @@ def _still_possible(percent: int):
     def possible(table: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
         for at, ids, sizes, lists in _groups(table):
-            kept = ids[possible_links(sizes, lists, percent).any(axis=1)]
+            firsts = [each.values.to_numpy().astype(np.int64) for each in lists]
+            kept = ids[possible_links(sizes, firsts, percent).any(axis=1)]
             found.append((np.full(len(kept), at), kept))
         at, ids = map(np.concatenate, zip(*found))
         return pa.table({"at": at, "id": ids})
@@ -201,7 +214,7 @@ def _connecting_links(percent: int):
     def links(table: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
         for _, ids, sizes, lists in _groups(table):
-            near = linked_sets(sizes, np.concatenate(lists), percent)
+            near = linked_sets(sizes, np.concatenate([unpacked(each.as_py()) for each in lists]), percent)
             label, before = np.arange(len(ids)), None
             while before is None or (label != before).any():
                 before = label
@@ -262,10 +275,10 @@ def similar_groups(
                     found.append((len(codes), blake2b(codes.tobytes(), digest_size=16).digest(), first))
                 yield pd.DataFrame(found, columns=["size", "set", "first"])
 
-        @F.pandas_udf("array<bigint>")
+        @F.pandas_udf("binary")
         def ordered_codes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for texts in batches:
-                yield pd.Series([marked_common(codes, common.value) for codes in ngram_codes(texts, n)], dtype=object)
+                yield pd.Series([packed(marked_common(codes, common.value)) for codes in ngram_codes(texts, n)], dtype=object)
 
         known = written(rows.select("id", described("text").alias("d")).select("id", "d.*"), "ngram-sets")
         usable = known.where(F.col("id").isNotNull() & (F.col("size") > 0))
@@ -278,15 +291,16 @@ def similar_groups(
         ones = classes.select(F.col("one").alias("id"))
         meetings = written(firsts.join(met, "code").select("at", "id").distinct().join(ones, "id", "left_semi"), "meetings")
 
-        # The upper bits of a code keep its place in the order and are enough to rule pairs out.
-        brief = F.transform("first", lambda code: F.shiftright(code, _BITS - 30).cast("int"))
+        # Two bytes of a code keep its place in the order and are enough to rule pairs out.
+        brief = F.transform("first", lambda code: F.least(F.shiftright(code, _BITS - 16), F.lit(32767)).cast("smallint"))
         possible = _in_blocks(meetings, usable.select("id", "size", brief.alias("codes")))
         possible = possible.groupBy("bin").applyInArrow(_still_possible(percent), "at bigint, id bigint")
         possible = written(possible.distinct(), "possible-links")
 
         wanted = written(possible.select("id").distinct(), "compared-texts")
         codes = rows.join(wanted, "id", "left_semi").select("id", ordered_codes("text").alias("codes"))
-        sets = written(codes.where(F.size("codes") > 0).withColumn("size", F.size("codes").cast("bigint")), "compared-sets")
+        size = (F.length("codes") / 5).cast("bigint")
+        sets = written(codes.withColumn("size", size).where("size > 0"), "compared-sets")
         links = _in_blocks(possible, sets).groupBy("bin").applyInArrow(_connecting_links(percent), "a bigint, b bigint")
         roots = connected_components(links)
     found = classes.join(roots, F.col("one") == F.col("node"), "left").select("set", F.coalesce("root", "one").alias("group"))
