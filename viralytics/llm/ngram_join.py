@@ -300,7 +300,8 @@ def similar_groups(
         wanted = written(possible.select("id").distinct(), "compared-texts")
         codes = rows.join(wanted, "id", "left_semi").select("id", ordered_codes("text").alias("codes"))
         size = (F.length("codes") / 5).cast("bigint")
-        sets = written(codes.withColumn("size", size).where("size > 0"), "compared-sets")
+        # Filtered only after writing: Spark would push a filter, and the shingling, below the join.
+        sets = written(codes.withColumn("size", size), "compared-sets").where("size > 0")
         links = _in_blocks(possible, sets).groupBy("bin").applyInArrow(_connecting_links(percent), "a bigint, b bigint")
         roots = connected_components(links)
     found = classes.join(roots, F.col("one") == F.col("node"), "left").select("set", F.coalesce("root", "one").alias("group"))
