@@ -38,12 +38,6 @@ def regression(spark):
     return by_model(jobs.comment_count_regression_job(spark, DATA_DIR))
 
 
-# One post with 150,000 comments sits on the train side of the id split; trees
-# and the linear fit extrapolate it onto some test posts, so the learned bound
-# does not hold on these tables for every model with the fixed parameters.
-OUTLIER = pytest.mark.xfail(reason="a single 150,000-comment train post dominates the fit", strict=False)
-
-
 def test_comment_count_regression(regression):
     n_train, n_test = split_counts("comment_regression_features")
     assert set(regression) == {"linear_regression", "random_forest", "gradient_boosted_trees"}
@@ -52,7 +46,6 @@ def test_comment_count_regression(regression):
         assert row["rmse"] > 0 and row["r2"] <= 1
 
 
-@OUTLIER
 def test_comment_count_regression_beats_mean(regression):
     bar = mean_predictor_rmse("comment_regression_features")
     for name, row in regression.items():
@@ -83,7 +76,6 @@ def test_comment_regression_with_community(with_community, regression):
         assert math.isclose(row["base_rmse"], regression[name]["rmse"], rel_tol=1e-6)
 
 
-@OUTLIER
 def test_comment_regression_with_community_beats_mean(with_community):
     bar = mean_predictor_rmse("comment_regression_features")
     for name, row in with_community.items():

@@ -85,23 +85,24 @@ def mean_half_up(c: str | Column, digits: int) -> Column:
     return ratio_half_up(F.sum(col(c)), F.count(col(c)), digits)
 
 
-def utc_time(epoch: str | Column = "created_utc") -> Column:
-    """Epoch seconds as a zone-free timestamp, so hour and weekday are UTC in any session."""
-    return F.timestamp_seconds(col(epoch)).cast("timestamp_ntz")
+def date_utc(epoch: str | Column = "created_utc") -> Column:
+    """UTC calendar day of epoch seconds, counted in whole days, so no session time zone matters."""
+    return F.date_from_unix_date(F.floor(col(epoch) / 86400).cast("int"))
 
 
 def hour_utc(epoch: str | Column = "created_utc") -> Column:
-    return F.hour(utc_time(epoch)).cast("int")
+    """UTC hour 0..23 of epoch seconds."""
+    return F.pmod(F.floor(col(epoch) / 3600), F.lit(24)).cast("int")
 
 
 def dayofweek_utc(epoch: str | Column = "created_utc") -> Column:
     """1 = Sunday .. 7 = Saturday."""
-    return F.dayofweek(utc_time(epoch)).cast("int")
+    return F.dayofweek(date_utc(epoch)).cast("int")
 
 
 def month_utc(epoch: str | Column = "created_utc") -> Column:
     """First day of the UTC calendar month."""
-    return F.trunc(F.to_date(utc_time(epoch)), "month")
+    return F.trunc(date_utc(epoch), "month")
 
 
 def day_name(dow: str | Column) -> Column:

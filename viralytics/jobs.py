@@ -35,7 +35,7 @@ from .sources import ingest
 from .sources.schemas import SCHEMAS
 from .streaming import jobs as streaming
 from .session import output_dir, spread
-from .sources.sinks import report_round_trip
+from .sources.sinks import published
 from .sources.tables import (
     read_comments,
     read_month,
@@ -65,13 +65,13 @@ def clean_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def community_virality_absolute_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 200 communities by share of viral posts (fixed bar), written as CSV."""
     result = virality.community_virality_absolute(_clean(spark, data_dir))
-    return report_round_trip(result, _report_path(spark, "community_virality_absolute"))
+    return published(result, _report_path(spark, "community_virality_absolute"))
 
 
 def community_virality_relative_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 200 communities by share of posts at 10x their median score, written as CSV."""
     result = virality.community_virality_relative(_clean(spark, data_dir))
-    return report_round_trip(result, _report_path(spark, "community_virality_relative"))
+    return published(result, _report_path(spark, "community_virality_relative"))
 
 
 def community_virality_relative_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +81,12 @@ def community_virality_relative_approx_job(spark: SparkSession, data_dir: str) -
 
 def viral_rate_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     result = virality.viral_rate_by_hour(_clean(spark, data_dir))
-    return report_round_trip(result, _report_path(spark, "viral_rate_by_hour"))
+    return published(result, _report_path(spark, "viral_rate_by_hour"))
 
 
 def viral_rate_by_weekday_job(spark: SparkSession, data_dir: str) -> DataFrame:
     result = virality.viral_rate_by_weekday(_clean(spark, data_dir))
-    return report_round_trip(result, _report_path(spark, "viral_rate_by_weekday"))
+    return published(result, _report_path(spark, "viral_rate_by_weekday"))
 
 
 def hour_weekday_heatmap_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +113,12 @@ def score_percentiles_approx_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def score_bucket_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     result = distribution.score_bucket_distribution(_clean(spark, data_dir, non_negative_score=True))
-    return report_round_trip(result, _report_path(spark, "score_bucket_distribution"))
+    return published(result, _report_path(spark, "score_bucket_distribution"))
 
 
 def score_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     result = distribution.score_concentration(_clean(spark, data_dir, non_negative_score=True))
-    return report_round_trip(result, _report_path(spark, "score_concentration"))
+    return published(result, _report_path(spark, "score_concentration"))
 
 
 def gini_coefficient_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,12 +141,12 @@ def author_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_activity_buckets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     result = authors.author_activity_buckets(_history(spark, data_dir))
-    return report_round_trip(result, _report_path(spark, "author_activity_buckets"))
+    return published(result, _report_path(spark, "author_activity_buckets"))
 
 
 def top_authors_by_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     result = authors.top_authors_by_posts(_history(spark, data_dir))
-    return report_round_trip(result, _report_path(spark, "top_authors_by_posts"))
+    return published(result, _report_path(spark, "top_authors_by_posts"))
 
 
 def distinct_authors_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +196,8 @@ def comment_count_reconciliation_job(spark: SparkSession, data_dir: str) -> Data
 
 
 def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(place.encode()).hexdigest()[:10]
     return os.path.join(output_dir(spark), "tables", f"{os.path.basename(data_dir.rstrip('/'))}-{key}", name)
 
 
@@ -244,7 +245,7 @@ def title_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def viral_vocabulary_tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _title_docs(spark, data_dir)
     result = vocabulary.viral_vocabulary_tfidf(docs, vocabulary.title_vocabulary(docs))
-    return report_round_trip(result, _report_path(spark, "viral_vocabulary_tfidf"))
+    return published(result, _report_path(spark, "viral_vocabulary_tfidf"))
 
 
 def distinctive_viral_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,12 +294,12 @@ def _labelled_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_engagement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     result = sentiment.sentiment_engagement(_labelled_titles(spark, data_dir))
-    return report_round_trip(result, _report_path(spark, "sentiment_engagement"))
+    return published(result, _report_path(spark, "sentiment_engagement"))
 
 
 def community_sentiment_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     result = sentiment.community_sentiment_mix(_labelled_titles(spark, data_dir))
-    return report_round_trip(result, _report_path(spark, "community_sentiment_mix"))
+    return published(result, _report_path(spark, "community_sentiment_mix"))
 
 
 # --- controversy ---------------------------------------------------------------------
@@ -315,13 +316,13 @@ def comment_sentiment_spread_job(spark: SparkSession, data_dir: str) -> DataFram
 def controversy_vs_consensus_job(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = controversy.spread_with_posts(_spread(spark, data_dir), read_submissions(spark, data_dir))
     result = controversy.controversy_vs_consensus(joined)
-    return report_round_trip(result, _report_path(spark, "controversy_vs_consensus"))
+    return published(result, _report_path(spark, "controversy_vs_consensus"))
 
 
 def top_controversial_communities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = controversy.spread_with_posts(_spread(spark, data_dir), read_submissions(spark, data_dir))
     result = controversy.top_controversial_communities(joined)
-    return report_round_trip(result, _report_path(spark, "top_controversial_communities"))
+    return published(result, _report_path(spark, "top_controversial_communities"))
 
 
 def controversy_rate_per_post_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,7 +379,7 @@ def comment_count_regression_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def regression_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.regression_feature_importance(
-        read_submissions(spark, data_dir), _model_dir(spark, data_dir, "regression_feature_importance")
+        read_submissions(spark, data_dir), _model_dir(spark, data_dir, "comment_count_regression")
     )
 
 
@@ -421,8 +422,8 @@ def controversy_classifier_with_spread_job(spark: SparkSession, data_dir: str) -
 
 def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     target = _table_path(spark, data_dir, f"ingested_{kind}")
-    counts = ingest.ingest(spark, table_path(data_dir, kind), target, kind)
-    report_round_trip(counts, _report_path(spark, f"ingest_{kind}_counts"))
+    counts = ingest.ingest(spark, table_path(spark, data_dir, kind), target, kind)
+    published(counts, _report_path(spark, f"ingest_{kind}_counts"))
     return ingest.read_good(spark, target, kind)
 
 
@@ -439,7 +440,7 @@ def ingest_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streaming -------------------------------------------------------------------------
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    folder, glob = stream_location(data_dir, name)
+    folder, glob = stream_location(spark, data_dir, name)
     return streaming.read_stream(spark, folder, SCHEMAS[name], glob)
 
 

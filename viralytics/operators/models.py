@@ -23,11 +23,14 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import written
 from .features import attach_index, community_index, with_class_weight
 from .sampling import train_test_split
 
 SEED = 42
 TOP_COMMUNITIES = 1000
+#: Columns of the comment-count regression that its models see as log(1 + x).
+LOG_SCALED = ("label", "score", "title_length", "body_length")
 
 
 def split(df: DataFrame, test_share: int = 20) -> tuple[DataFrame, DataFrame]:
@@ -64,14 +67,25 @@ def regression_metrics(pred: DataFrame) -> tuple[float, float]:
     return ev.evaluate(pred, {ev.metricName: "rmse"}), ev.evaluate(pred, {ev.metricName: "r2"})
 
 
+def log_scaled(df: DataFrame) -> DataFrame:
+    """Heavy-tailed inputs and the label on a log scale, so that no single huge post rules a fit."""
+    return df.withColumns({c: F.log1p(c) for c in LOG_SCALED})
+
+
+def regression_predictions(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Predictions on the label's own scale for rows that are not log-scaled."""
+    return model.transform(log_scaled(df)).withColumns({c: F.expm1(c) for c in ("prediction", "label")})
+
+
 def fit_regressions(train: DataFrame, test: DataFrame, features: Sequence[str],
                     linear_extra: Sequence[str] = (), tree_extra: Sequence[str] = (), extra_stages=()) -> dict:
-    """Fit the three regressors; returns name -> (fitted PipelineModel, rmse, r2)."""
+    """Fit the three regressors on log-scaled rows; returns name -> (fitted PipelineModel, rmse, r2)."""
+    scaled = log_scaled(train)
     out = {}
     for name, est in regressors().items():
         cols = list(features) + list(linear_extra if name == "linear_regression" else tree_extra)
-        model = _pipeline(cols, est, extra_stages=extra_stages if name == "linear_regression" else ()).fit(train)
-        rmse, r2 = regression_metrics(model.transform(test))
+        model = _pipeline(cols, est, extra_stages=extra_stages if name == "linear_regression" else ()).fit(scaled)
+        rmse, r2 = regression_metrics(regression_predictions(model, test))
         out[name] = (model, rmse, r2)
     return out
 
@@ -120,7 +134,8 @@ def fit_classifiers(train: DataFrame, test: DataFrame, features: Sequence[str],
     """Logistic regression on the plain community index and a forest on the capped
     index; returns name -> (fitted model, auc, f1, accuracy)."""
     tr, te = with_community(train, test)
-    tr, te = attach_capped(tr, te)
+    # Written once: every fit and metric would otherwise index and join again.
+    tr, te = (written(side, "classifier-rows") for side in attach_capped(tr, te))
     if weighted_lr:
         tr = with_class_weight(tr)
     out = {}
@@ -132,11 +147,13 @@ def fit_classifiers(train: DataFrame, test: DataFrame, features: Sequence[str],
 
 
 def attach_capped(train: DataFrame, test: DataFrame, cap: int = TOP_COMMUNITIES) -> tuple[DataFrame, DataFrame]:
-    """Add ``community_top`` = index capped to the ``cap`` most frequent names + other."""
-    return (
-        train.withColumn("community_top", F.least(F.col("community_index"), F.lit(float(cap)))),
-        test.withColumn("community_top", F.least(F.col("community_index"), F.lit(float(cap)))),
-    )
+    """Add ``community_top`` = index capped to the ``cap`` most frequent names + other.
+
+    Trees split it by frequency rank.  As a category with 1,000 values it only led them
+    to learn the few viral posts of small tables by heart.
+    """
+    capped = F.least(F.col("community_index"), F.lit(float(cap))).alias("community_top")
+    return train.select("*", capped), test.select("*", capped)
 
 
 def one_hot_top(cap: int = TOP_COMMUNITIES) -> OneHotEncoder:

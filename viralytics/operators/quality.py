@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import post_id, utc_time
+from ..functions.columns import date_utc, post_id
 
 
 def late_arrival_counts(submissions: DataFrame, comments: DataFrame) -> DataFrame:
     """Rows per (table, dump month, months late): dump month minus UTC creation month."""
 
     def one(df: DataFrame, name: str) -> DataFrame:
-        ts = utc_time("created_utc")
+        ts = date_utc("created_utc")
         late = (F.col("yyyy") * 12 + F.col("mm")) - (F.year(ts) * 12 + F.month(ts))
         return (
             df.where(F.col("created_utc").isNotNull() & F.col("yyyy").isNotNull() & F.col("mm").isNotNull())
@@ -27,11 +27,10 @@ def late_arrival_counts(submissions: DataFrame, comments: DataFrame) -> DataFram
 def orphan_comments(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     """Comments whose post id matches no post in any dump (NULL link_id included).
 
-    Left-anti join against the distinct post ids.  The distinct step already
-    hash-partitions the ids, so the join reuses that layout; a hot post on the
-    comment side is split by adaptive skew-join handling.
+    A left-anti join needs no distinct post ids.  Both sides are plain shuffles, so
+    adaptive execution can split the comments of a hot post over several tasks.
     """
-    posts = submissions.where(F.col("id").isNotNull()).select(F.col("id").alias("post_id")).distinct()
+    posts = submissions.where(F.col("id").isNotNull()).select(F.col("id").alias("post_id"))
     rows = comments.select(F.col("id").alias("comment_id"), "link_id", post_id("link_id").alias("post_id"))
     return rows.join(posts, "post_id", "left_anti").select("comment_id", "link_id", "post_id")
 

@@ -16,10 +16,6 @@ from ..functions.text import sentiment_tokens
 POSITIVE = "positive"
 NEGATIVE = "negative"
 
-# Largest model (distinct tokens) that is broadcast to every task; above it the
-# model is joined to the tokens with a shuffle join.
-MAX_BROADCAST_TOKENS = 2_000_000
-
 
 def labelled_examples(examples: DataFrame) -> DataFrame:
     """Examples usable for training: text present, label exactly positive/negative."""
@@ -70,9 +66,8 @@ def label_texts(df: DataFrame, text: str, model: DataFrame, out: str = "sentimen
     """Add ``out`` = positive / negative / na (no known token or a tie) / NULL (no tokens).
 
     Scores are ``ln(prior) + sum over known token occurrences ln((count+1)/(P+V))``
-    per class.  Tokens are exploded and looked up in the model with a hash
-    join: a broadcast when the model's size (checked) allows, else a shuffle
-    join.  The per-row sums are then an aggregate on a row key whose rows sit
+    per class.  Tokens are exploded and joined with the model; Spark
+    broadcasts the model where its size in bytes allows.  The per-row sums are then an aggregate on a row key whose rows sit
     in one partition, so map-side partial aggregation reduces them to one row
     per input row before anything is shuffled.  ``keep`` = columns carried to
     the output (default: all of ``df``).
@@ -82,8 +77,6 @@ def label_texts(df: DataFrame, text: str, model: DataFrame, out: str = "sentimen
     words = model.where(F.col("token").isNotNull()).select(
         "token", F.ln(F.col("pos_count") + 1).alias("_p"), F.ln(F.col("neg_count") + 1).alias("_n")
     )
-    if words.count() <= MAX_BROADCAST_TOKENS:
-        words = F.broadcast(words)
     keyed = df.select(*keep, F.monotonically_increasing_id().alias("_row"), sentiment_tokens(text).alias("_tokens"))
     exploded = keyed.select(
         "_row", *keep, F.coalesce(F.size("_tokens"), F.lit(0)).alias("_ntok"), F.explode_outer("_tokens").alias("token")

@@ -9,12 +9,14 @@ so an id with very many copies never lands whole in one task.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import path_exists, scratch_path
-
-BUCKET = "id_bucket"
+#: Partition column of a table's deltas.
+DELTA = "delta"
 
 
 def _first_by_precedence(df: DataFrame, precedence: list[Column]) -> DataFrame:
@@ -60,70 +62,44 @@ def latest_comments(df: DataFrame) -> DataFrame:
     return _first_by_precedence(df, precedence)
 
 
-def upsert_latest(spark: SparkSession, table: str, updates: DataFrame, kind: str,
-                  buckets: int | None = None) -> DataFrame:
-    """Upsert ``updates`` into the id-keyed table at ``table`` and return the table.
+def _delta_path(table: str, delta: str | None) -> str:
+    return os.path.join(table, f"{DELTA}={delta or 'u-' + uuid.uuid4().hex}")
 
-    The table is partitioned by ``id_bucket`` = hash(id) mod ``buckets``
-    (default: the session's shuffle partition count, which a cluster sizes to
-    its data).  Only
-    the buckets that ``updates`` touch are read, merged with the new rows and
-    rewritten (dynamic partition overwrite); an older snapshot never replaces a
-    newer one because the merge keeps the winner by precedence.  The merged
-    buckets are first written to a fresh folder under the checkpoint folder so
-    the overwrite never reads the files it replaces.
-    """
+
+def current_snapshots(spark: SparkSession, table: str, kind: str) -> DataFrame:
+    """The winner per id over all deltas of ``table``."""
     merge = latest_submissions if kind == "submissions" else latest_comments
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    columns = updates.columns
-    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-    fresh = merge(updates).withColumn(BUCKET, bucket)
-    if path_exists(spark, table):
-        touched = fresh.select(BUCKET).distinct()
-        current = spark.read.parquet(table).join(touched, BUCKET, "left_semi")
-        merged = merge(current.select(*columns).unionByName(fresh.select(*columns))).withColumn(BUCKET, bucket)
-    else:
-        merged = fresh
-    staged = scratch_path(spark, f"upsert-{kind}")
-    # One writer per bucket: each bucket folder gets one file per upsert.
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table)
-    )
-    return spark.read.parquet(table).select(*columns)
-
-
-def upsert_by_key(spark: SparkSession, table: str, updates: DataFrame, keys: list[str],
-                  buckets: int | None = None) -> None:
-    """Replace the rows of ``table`` whose ``keys`` occur in ``updates`` by the update
-    rows (one per key), touching only the hash buckets the updates fall in.
-
-    Used by streaming sinks whose updates carry the full current value of a key;
-    re-applying the same updates leaves the table unchanged.
+    return merge(spark.read.parquet(table).drop(DELTA))
+
+
+def upsert_latest(spark: SparkSession, table: str, updates: DataFrame, kind: str, delta: str | None = None) -> DataFrame:
+    """Add the newest snapshots of ``updates`` to ``table`` and return its current rows.
+
+    An upsert only writes its own rows, as a new folder (delta) of the table; readers
+    take the winner per id over all deltas.  So no upsert rewrites stored rows, their
+    order never matters, and results that are still being read keep their files.  A
+    ``delta`` named by the caller replaces itself when the same batch is replayed.
+    Many deltas are merged into a fresh table with :func:`start_table`.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    columns = updates.columns
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    fresh = updates.withColumn(BUCKET, bucket)
-    if path_exists(spark, table):
-        touched = fresh.select(BUCKET).distinct()
-        current = spark.read.parquet(table).join(touched, BUCKET, "left_semi")
-        kept = current.join(fresh.select(*keys), keys, "left_anti")
-        merged = kept.select(*columns, BUCKET).unionByName(fresh.select(*columns, BUCKET))
-    else:
-        merged = fresh
-    staged = scratch_path(spark, "upsert-by-key")
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table)
-    )
+    merge = latest_submissions if kind == "submissions" else latest_comments
+    merge(updates).write.mode("overwrite").parquet(_delta_path(table, delta))
+    return current_snapshots(spark, table, kind)
+
+
+def upsert_by_key(table: str, updates: DataFrame, batch: int) -> None:
+    """Add ``updates``, which carry the full current value of their keys, as the delta of
+    one streaming batch.  Replaying the batch replaces it."""
+    updates.write.mode("overwrite").parquet(_delta_path(table, f"b-{batch:012d}"))
+
+
+def current_by_key(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """Per key the row of the latest batch."""
+    rows = spark.read.parquet(table)
+    columns = [c for c in rows.columns if c != DELTA]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), DELTA).alias("_row"))
+    return newest.select("_row.*")
+
+
+def start_table(current: DataFrame, table: str) -> None:
+    """Write merged rows as the only delta of a new table, to read fewer files from then on."""
+    current.write.parquet(_delta_path(table, None))

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from ..operators import features as feat
 from ..operators import models
-from ..session import spread
-from ..sources.sinks import report_round_trip
+from ..session import path_exists, spread
+from ..sources.sinks import published
 
 REGRESSION_SCHEMA = StructType([
     StructField("model", StringType()), StructField("train_rows", LongType()), StructField("test_rows", LongType()),
@@ -66,20 +67,21 @@ def comment_count_regression(posts: DataFrame, out_dir: str) -> DataFrame:
     for name, (model, _, _) in fitted.items():
         model.write().overwrite().save(os.path.join(out_dir, "models", name))
     importance = importance_table(spark, models.importances(fitted["random_forest"][0], feat.REGRESSION_FEATURES))
-    report_round_trip(importance, os.path.join(out_dir, "feature_importance"))
+    published(importance, os.path.join(out_dir, "feature_importance"))
     train.unpersist()
     test.unpersist()
-    return report_round_trip(spark.createDataFrame(rows, REGRESSION_SCHEMA), os.path.join(out_dir, "comparison"))
+    return published(spark.createDataFrame(rows, REGRESSION_SCHEMA), os.path.join(out_dir, "comparison"))
 
 
 def regression_feature_importance(posts: DataFrame, out_dir: str) -> DataFrame:
-    """Importances of the comment-count random forest, ranked, written as CSV."""
+    """Importances of the random forest that :func:`comment_count_regression` saved under
+    ``out_dir``, ranked, written as CSV.  Without a saved model it is trained first."""
     spark = posts.sparkSession
-    train, test = models.split(feat.comment_regression_features(posts))
-    rf = models.regressors()["random_forest"]
-    model = models._pipeline(feat.REGRESSION_FEATURES, rf).fit(train)
-    table = importance_table(spark, models.importances(model, feat.REGRESSION_FEATURES))
-    return report_round_trip(table, os.path.join(out_dir, "feature_importance"))
+    saved = os.path.join(out_dir, "models", "random_forest")
+    if not path_exists(spark, saved):
+        comment_count_regression(posts, out_dir)
+    table = importance_table(spark, models.importances(PipelineModel.load(saved), feat.REGRESSION_FEATURES))
+    return published(table, os.path.join(out_dir, "feature_importance"))
 
 
 def comment_regression_with_community(posts: DataFrame) -> DataFrame:
@@ -122,7 +124,7 @@ def viral_classifier(posts: DataFrame, out_dir: str) -> DataFrame:
     ])
     train.unpersist()
     test.unpersist()
-    return report_round_trip(spark.createDataFrame(rows, schema), os.path.join(out_dir, "comparison"))
+    return published(spark.createDataFrame(rows, schema), os.path.join(out_dir, "comparison"))
 
 
 def controversy_classifier(feature_rows: DataFrame, out_dir: str) -> DataFrame:
@@ -139,7 +141,7 @@ def controversy_classifier(feature_rows: DataFrame, out_dir: str) -> DataFrame:
     ])
     train.unpersist()
     test.unpersist()
-    return report_round_trip(spark.createDataFrame(rows, schema), os.path.join(out_dir, "comparison"))
+    return published(spark.createDataFrame(rows, schema), os.path.join(out_dir, "comparison"))
 
 
 def compare_with_extra(feature_rows: DataFrame, base_features, extra_features, weighted_lr: bool,

@@ -3,7 +3,7 @@
 State lives under one folder:
 
 * ``ingested_<kind>/`` validated rows, partitioned by (status, yyyy, mm);
-* ``current_<kind>/`` newest snapshot per id, partitioned by id bucket;
+* ``current_<kind>/`` snapshots as upserted month by month, the newest per id winning;
 * ``partials/`` per dump month, the additive statistics of clean posts by
   (community, UTC weekday, UTC hour): post count, viral count, score and
   comment sums, partitioned by (yyyy, mm);

@@ -10,20 +10,16 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators import authors, distribution, virality
 from ..operators.clean import clean_posts
-from ..sources.sinks import report_round_trip
+from ..sources.sinks import published
 
 SUITE_SCHEMA = StructType([StructField("report", StringType()), StructField("rows_written", LongType())])
 
 
-def report_builders(posts: DataFrame) -> list[tuple[str, DataFrame]]:
+def report_builders(clean: DataFrame) -> list[tuple[str, DataFrame]]:
     """The reports in run order, each with its default parameters.
 
-    The clean rows are column-pruned and persisted once, since every report
-    reads them; the author history is shared by the two author reports.
+    ``clean`` holds clean posts; the author history is shared by the two author reports.
     """
-    clean = clean_posts(posts).select(
-        "id", "author", "community", "score", "num_comments", "created_utc"
-    ).persist()
     non_negative = clean.where(clean["score"] >= 0)
     history = authors.author_history(clean.where(clean["author"] != "AutoModerator"))
     return [
@@ -41,18 +37,20 @@ def report_builders(posts: DataFrame) -> list[tuple[str, DataFrame]]:
 
 def run_report_suite(posts: DataFrame, out_dir: str) -> DataFrame:
     """Write each report as one CSV with header under ``out_dir/<report>``, replacing
-    what was there, and return (report, rows_written) read back from the files.
+    what was there, and return (report, rows_written).
 
     Reports run in order; the first failure raises and stops the suite.  Array
     columns (the percentile lists) are written as their JSON text.
     """
     spark = posts.sparkSession
     rows = []
-    for name, report in report_builders(posts):
+    clean = clean_posts(posts).select("id", "author", "community", "score", "num_comments", "created_utc").persist()
+    for name, report in report_builders(clean):
         flat = report
         for field in report.schema.fields:
             if field.dataType.typeName() == "array":
                 flat = flat.withColumn(field.name, F.to_json(F.col(field.name)))
-        written = report_round_trip(flat, os.path.join(out_dir, name))
-        rows.append((name, written.count()))
+        rows_written = published(flat, os.path.join(out_dir, name))
+        rows.append((name, rows_written.count()))
+    clean.unpersist()
     return spark.createDataFrame(rows, SUITE_SCHEMA)

@@ -10,6 +10,9 @@ else); the quarantine is the ``status=quarantine`` subtree.
 
 from __future__ import annotations
 
+import os
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -64,7 +67,7 @@ def comment_problems(df: DataFrame) -> DataFrame:
 
 def _stored_schema(schema: StructType) -> StructType:
     return StructType(
-        schema.fields + [StructField("reason", StringType()), StructField("status", StringType())]
+        schema.fields + [StructField(name, StringType()) for name in ("reason", "status", "run")]
     )
 
 
@@ -76,37 +79,38 @@ def ingest(spark: SparkSession, source: str, target: str, kind: str) -> DataFram
 
 
 def ingest_rows(spark: SparkSession, raw: DataFrame, target: str, kind: str) -> DataFrame:
-    """Validate the dump rows ``raw`` and write them to ``target``, replacing only
-    the (status, month) folders they fall in; return their counts."""
+    """Validate the dump rows ``raw``, write them to ``target`` and return their counts.
+
+    Every run has a folder of its own, and readers take each month from the latest run
+    that held it.  So a month that is ingested again is replaced whole, good and
+    quarantined rows alike."""
     checked = submission_problems(raw) if kind == "submissions" else comment_problems(raw)
     checked = checked.withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
     )
-    (
-        checked.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("status", "yyyy", "mm")
-        .parquet(target)
-    )
-    # Counts come from the source's own rows as stored, one aggregate.
-    stored = read_stored(spark, target, kind)
-    months = raw.select(F.col("yyyy").alias("_y"), F.col("mm").alias("_m")).distinct()
-    same_month = stored["yyyy"].eqNullSafe(months["_y"]) & stored["mm"].eqNullSafe(months["_m"])
-    return (
-        stored.join(F.broadcast(months), same_month, "left_semi")
-        .agg(
-            F.count(F.when(F.col("status") == "good", 1)).alias("good_rows"),
-            F.count(F.when(F.col("status") == "quarantine", 1)).alias("quarantined_rows"),
-        )
+    run = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime()) + f"-{time.time_ns():020d}"
+    checked.write.partitionBy("status", "yyyy", "mm").parquet(os.path.join(target, f"run={run}"))
+    mine = _all_runs(spark, target, kind).where(F.col("run") == run)
+    return mine.agg(
+        F.count(F.when(F.col("status") == "good", 1)).alias("good_rows"),
+        F.count(F.when(F.col("status") == "quarantine", 1)).alias("quarantined_rows"),
     )
 
 
-def read_stored(spark: SparkSession, target: str, kind: str) -> DataFrame:
-    """The whole stored table (good and quarantined rows) with ``status`` and ``reason``."""
+def _all_runs(spark: SparkSession, target: str, kind: str) -> DataFrame:
     schema = SUBMISSIONS if kind == "submissions" else COMMENTS
     return spark.read.schema(_stored_schema(schema)).parquet(target)
 
 
+def read_stored(spark: SparkSession, target: str, kind: str) -> DataFrame:
+    """The stored table (good and quarantined rows) with ``status`` and ``reason``, each
+    month as its latest run left it."""
+    stored = _all_runs(spark, target, kind)
+    latest = stored.groupBy(F.col("yyyy").alias("_y"), F.col("mm").alias("_m")).agg(F.max("run").alias("_run"))
+    same = (F.col("run") == F.col("_run")) & F.col("yyyy").eqNullSafe(F.col("_y")) & F.col("mm").eqNullSafe(F.col("_m"))
+    return stored.join(latest, same, "left_semi").drop("run")
+
+
 def read_good(spark: SparkSession, target: str, kind: str) -> DataFrame:
     """Good rows with the declared columns only."""
     schema = SUBMISSIONS if kind == "submissions" else COMMENTS

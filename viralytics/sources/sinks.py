@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
-import time
-import uuid
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
+from ..session import written
 
 
 def write_report(df: DataFrame, path: str) -> None:
@@ -18,25 +16,15 @@ def write_report(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 
-def read_report(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a report written by :func:`write_report` back with its schema."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+def published(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the report at ``path``, replacing an earlier one, and return its rows.
 
-
-def run_folder(path: str) -> str:
-    """A new folder under ``path`` for one run: UTC start time, then a random tag,
-    so runs sort by time and two runs never share files."""
-    return os.path.join(path, time.strftime("run-%Y%m%dT%H%M%SZ", time.gmtime()) + f"-{uuid.uuid4().hex[:8]}")
-
-
-def report_round_trip(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a report in a new run folder under ``path`` and return the
-    written rows, so the result is computed once and what callers see is exactly
-    what was written.  Each run has its own folder, so a later run never replaces
-    the files behind a DataFrame an earlier run returned."""
-    folder = run_folder(path)
-    write_report(df, folder)
-    return read_report(df.sparkSession, folder, df.schema)
+    The rows are computed once and kept as a table of their own, so they come back with
+    exact strings and types, and stay readable when a later run replaces the report.
+    """
+    rows = written(df.coalesce(1), "report")
+    write_report(rows, path)
+    return rows
 
 
 def write_partitioned(df: DataFrame, path: str, by=("yyyy", "mm"), mode: str = "overwrite") -> None:

@@ -14,20 +14,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import path_exists
 from .schemas import SCHEMAS
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root``."""
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Location of table ``name`` under ``root``, on any file system Spark reads."""
     direct = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(direct):
-        return direct
-    return os.path.join(root, name)
+    return direct if path_exists(spark, direct) else os.path.join(root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one of the known tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, root, name))
 
 
 def read_submissions(spark: SparkSession, root: str) -> DataFrame:
@@ -55,11 +54,11 @@ def read_month(df: DataFrame, year: int, month: int) -> DataFrame:
     return df.where((F.col("yyyy") == F.lit(year)) & (F.col("mm") == F.lit(month)))
 
 
-def stream_location(root: str, name: str) -> tuple[str, str | None]:
+def stream_location(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
     """Folder and file-name filter to stream table ``name`` under ``root``: the
     table's own folder, or ``root`` filtered to ``<name>.parquet`` when the table
     is a single file."""
     direct = os.path.join(root, f"{name}.parquet")
     if os.path.isfile(direct):
         return root, f"{name}.parquet"
-    return table_path(root, name), None
+    return table_path(spark, root, name), None

@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import post_id, viral_flag
-from ..operators.snapshots import latest_comments, upsert_by_key, upsert_latest
+from ..operators.snapshots import current_by_key, current_snapshots, upsert_by_key, upsert_latest
 from ..session import path_exists
-from ..sources.schemas import COMMENTS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -58,31 +57,34 @@ def comment_snapshots(spark: SparkSession, comments: DataFrame, table: str, chec
     out-of-order, repeated or replayed rows never change the final table.
     """
 
-    def sink(batch: DataFrame, _batch_id: int) -> None:
-        upsert_latest(spark, table, latest_comments(batch), "comments")
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        upsert_latest(spark, table, batch, "comments", delta=f"b-{batch_id:012d}")
 
     _run(comments, checkpoint, sink, mode="append", once=once)
-    return spark.read.parquet(table).select(*COMMENTS.fieldNames()) if path_exists(spark, table) else None
+    return current_snapshots(spark, table, "comments") if path_exists(spark, table) else None
 
 
 def post_comment_counts(spark: SparkSession, comments: DataFrame, table: str, checkpoint: str,
                         once: bool = False) -> DataFrame:
-    """Distinct comments and latest comment time per post, kept in ``table``."""
-    state_conf(spark)
-    distinct = (
-        comments.where(F.col("link_id").isNotNull() & F.col("id").isNotNull())
-        .select(post_id("link_id").alias("post_id"), "id", "created_utc")
-        .dropDuplicates(["post_id", "id"])
-    )
-    counts = distinct.groupBy("post_id").agg(
-        F.count(F.lit(1)).alias("comments"), F.max("created_utc").alias("last_comment_utc")
+    """Distinct comments and latest comment time per post.
+
+    ``table`` keeps one row per comment and batch, so repeats in later batches neither
+    count twice nor hide a later time; the counts are an aggregate over it.
+    """
+    seen = comments.where(F.col("link_id").isNotNull() & F.col("id").isNotNull()).select(
+        post_id("link_id").alias("post_id"), "id", "created_utc"
     )
 
-    def sink(batch: DataFrame, _batch_id: int) -> None:
-        upsert_by_key(spark, table, batch, ["post_id"])
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("post_id", "id").agg(F.max("created_utc").alias("created_utc"))
 
-    _run(counts, checkpoint, sink, once=once)
-    return spark.read.parquet(table).select("post_id", "comments", "last_comment_utc")
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        upsert_by_key(table, newest(batch), batch_id)
+
+    _run(seen, checkpoint, sink, mode="append", once=once)
+    return newest(spark.read.parquet(table)).groupBy("post_id").agg(
+        F.count(F.lit(1)).alias("comments"), F.max("created_utc").alias("last_comment_utc")
+    )
 
 
 def hourly_activity(spark: SparkSession, posts: DataFrame, comments: DataFrame, table: str, checkpoint: str,
@@ -95,14 +97,14 @@ def hourly_activity(spark: SparkSession, posts: DataFrame, comments: DataFrame,
         .where(F.col("id").isNotNull() & F.col("created_utc").isNotNull())
         .dropDuplicates(["kind", "id"])
     )
-    hour = F.date_trunc("hour", F.timestamp_seconds("created_utc")).alias("window_start")
+    hour = F.timestamp_seconds(F.floor(F.col("created_utc") / 3600) * 3600).alias("window_start")
     counts = events.groupBy(hour, "kind").agg(F.count(F.lit(1)).alias("events"))
 
-    def sink(batch: DataFrame, _batch_id: int) -> None:
-        upsert_by_key(spark, table, batch, ["window_start", "kind"])
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        upsert_by_key(table, batch, batch_id)
 
     _run(counts, checkpoint, sink, once=once)
-    return spark.read.parquet(table).select("window_start", "kind", "events")
+    return current_by_key(spark, table, ["window_start", "kind"]).select("window_start", "kind", "events")
 
 
 def viral_alerts(spark: SparkSession, posts: DataFrame, table: str, checkpoint: str,
@@ -127,9 +129,9 @@ def viral_alerts(spark: SparkSession, posts: DataFrame, table: str, checkpoint:
         "id", "_first.community", "_first.created_utc", "_first.first_viral_seen"
     )
 
-    def sink(batch: DataFrame, _batch_id: int) -> None:
-        upsert_by_key(spark, table, batch, ["id"])
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        upsert_by_key(table, batch, batch_id)
 
     _run(alerts, checkpoint, sink, once=once)
-    return spark.read.parquet(table).select("id", "community", "created_utc", "first_viral_seen")
+    return current_by_key(spark, table, ["id"]).select("id", "community", "created_utc", "first_viral_seen")
 
