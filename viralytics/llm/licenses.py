@@ -45,47 +45,53 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z]+|[0-9]+(?:\.[0-9]+)*"), F.lit(0))
 
 
+def _key(notice: Column) -> Column:
+    """A short stand-in for a notice, which can be a long licence text."""
+    return F.md5(notice.cast("binary")).alias("key")
+
+
 def match_templates(notices: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """The nearest template of each distinct ``notice``, if near enough: ``notice``,
-    ``license`` and ``cosine``; ties go to the first licence by name.
+    """The nearest template of each notice, if near enough: ``key``, ``license`` and
+    ``cosine``; ties go to the first licence by name.  ``notices`` are pairs of a ``key``
+    and the ``notice`` it stands for; a notice that many files hold is compared once.
 
     Term weights follow from how many notices and templates hold a term.  The terms are
     joined with those of the templates, a fixed short table.
     """
     spark = notices.sparkSession
     templates = spark.createDataFrame(list(TEMPLATES), "license string, text string")
-    texts = notices.select("notice").where(F.col("notice").isNotNull()).distinct()
-    both = texts.select("notice", F.lit("").alias("license")).unionAll(
-        templates.select(F.col("text").alias("notice"), "license")
+    texts = notices.where(F.col("notice").isNotNull()).dropDuplicates(["key"])
+    both = texts.select("key", "notice", F.lit("").alias("license")).unionAll(
+        templates.select(_key(F.col("text")), F.col("text").alias("notice"), "license")
     )
     terms = written(
-        both.select("notice", "license", F.explode(_terms(F.col("notice"))).alias("term"))
-        .groupBy("notice", "license", "term")
+        both.select("key", "license", F.explode(_terms(F.col("notice"))).alias("term"))
+        .groupBy("key", "license", "term")
         .agg(F.count(F.lit(1)).alias("n")),
         "notice-terms",
     )
-    n_texts = both.count()
+    n_texts = terms.select("key", "license").distinct().count()
     weights = terms.groupBy("term").agg((F.log(F.lit(n_texts + 1) / (F.count(F.lit(1)) + 1)) + 1).alias("idf"))
     vectors = terms.join(weights, "term").withColumn("weight", F.col("n") * F.col("idf"))
-    lengths = vectors.groupBy("notice", "license").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    lengths = vectors.groupBy("key", "license").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     vectors = written(
-        vectors.join(lengths, ["notice", "license"]).select(
-            "notice", "license", "term", (F.col("weight") / F.col("length")).alias("weight")
+        vectors.join(lengths, ["key", "license"]).select(
+            "key", "license", "term", (F.col("weight") / F.col("length")).alias("weight")
         ),
         "notice-vectors",
     )
     known = vectors.where(F.col("license") != "").select(
-        F.col("notice").alias("template"), F.col("license").alias("named"), "term", F.col("weight").alias("with")
+        F.col("key").alias("template"), F.col("license").alias("named"), "term", F.col("weight").alias("with")
     )
     cosines = (
         vectors.where(F.col("license") == "")
         .join(F.broadcast(known), "term")
-        .groupBy("notice", "template", "named")
+        .groupBy("key", "template", "named")
         .agg(F.sum(F.col("weight") * F.col("with")).alias("cosine"))
         .where(F.col("cosine") >= min_cosine)
     )
-    best = cosines.groupBy("notice").agg(F.min(F.struct((-F.round("cosine", 9)).alias("far"), "named")).alias("best"))
-    return best.select("notice", F.col("best.named").alias("license"), (-F.col("best.far")).alias("cosine"))
+    best = cosines.groupBy("key").agg(F.min(F.struct((-F.round("cosine", 9)).alias("far"), "named")).alias("best"))
+    return best.select("key", F.col("best.named").alias("license"), (-F.col("best.far")).alias("cosine"))
 
 
 def scan_licenses(
@@ -103,10 +109,12 @@ def scan_licenses(
     lines = F.filter(F.transform(F.split("text", r"\R"), F.trim), lambda line: line.rlike(NOTICE))
     stated = F.when(F.col("path").rlike(LICENSE_FILE), F.array_union(F.array("text"), lines)).when(F.col("text").rlike(NOTICE), lines)
     # Only notices leave the scan, never whole ordinary files.
-    notices = written(rows.select("path", F.explode_outer(stated).alias("notice")).distinct(), "notices")
+    notices = written(
+        rows.select("path", F.explode_outer(stated).alias("notice")).select("path", _key(F.col("notice")), "notice"), "notices"
+    )
     matched = written(match_templates(notices, min_cosine), "matched-notices")
     own = written(
-        notices.join(matched, "notice").groupBy("path").agg(F.sort_array(F.collect_set("license")).alias("own")), "own-licenses"
+        notices.select("path", "key").join(matched, "key").groupBy("path").agg(F.sort_array(F.collect_set("license")).alias("own")), "own-licenses"
     )
 
     directory = F.regexp_replace("path", r"/?[^/]*$", "")
