@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("submissions", "comments", "sentiment_examples", "stop_words")
+TABLES = ("submissions", "comments", "comment_parents", "sentiment_examples", "stop_words")
 
 
 def duck_rows(sql: str, data_dir: str):

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from .operators import (
     authors,
     controversy,
+    deletions,
     distribution,
+    influence,
     lifetime,
     overlap,
     features,
@@ -26,6 +28,8 @@ from .operators import (
     sampling,
     sentiment,
     snapshots,
+    threads,
+    trends,
     virality,
     vocabulary,
 )
@@ -35,13 +39,15 @@ from .sources import ingest
 from .sources.schemas import SCHEMAS
 from .streaming import jobs as streaming
 from .session import output_dir, spread
-from .sources.sinks import published
+from .sources.sinks import published, write_partitioned
 from .sources.tables import (
+    read_comment_parents,
     read_comments,
     read_month,
     read_sentiment_examples,
     read_stop_words,
     read_submissions,
+    read_table,
     stream_location,
     table_path,
 )
@@ -195,6 +201,21 @@ def comment_count_reconciliation_job(spark: SparkSession, data_dir: str) -> Data
     return quality.comment_count_reconciliation(read_submissions(spark, data_dir), read_comments(spark, data_dir))
 
 
+def dump_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, ids, repeats and time span of every dump month, missing months shown."""
+    return quality.dump_inventory(read_submissions(spark, data_dir), read_comments(spark, data_dir))
+
+
+def erase_deleted_content_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both dumps by month with deletions carried to all snapshots; return what each row shows."""
+    shown = []
+    for kind, name, text in (("post", "submissions", "selftext"), ("comment", "comments", "body")):
+        rows = deletions.erase_deleted(read_table(spark, data_dir, name), text)
+        write_partitioned(rows, _table_path(spark, data_dir, f"erased_{name}"))
+        shown.append(rows.select(F.lit(kind).alias("kind"), "id", "retrieved_on", "yyyy", "mm", "author", F.col(text).alias("text")))
+    return shown[0].unionByName(shown[1])
+
+
 def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
     key = hashlib.sha1(place.encode()).hexdigest()[:10]
@@ -334,6 +355,55 @@ def controversy_label_agreement_job(spark: SparkSession, data_dir: str) -> DataF
     return controversy.controversy_label_agreement(_spread(spark, data_dir), rates)
 
 
+def virality_by_tone_and_controversy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether positive, negative or disputed posts go viral, written as CSV."""
+    result = trends.virality_by_tone(_labelled_titles(spark, data_dir), _spread(spark, data_dir))
+    return published(result, _report_path(spark, "virality_by_tone_and_controversy"))
+
+
+# --- discussions and trends ------------------------------------------------------------
+
+def thread_shape_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth, width and structural virality of each post's reply tree."""
+    return threads.thread_shape(threads.reply_tree(read_comment_parents(spark, data_dir)))
+
+
+def reply_depth_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and controversy of comments by their depth in the discussion."""
+    tree = threads.reply_tree(read_comment_parents(spark, data_dir))
+    return threads.reply_depth_profile(tree, read_comments(spark, data_dir))
+
+
+def author_influence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of authors over the network of who answers whom."""
+    return influence.author_influence(
+        influence.reply_network(
+            read_comment_parents(spark, data_dir), read_comments(spark, data_dir), read_submissions(spark, data_dir)
+        )
+    )
+
+
+def viral_rate_by_early_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viral share of posts by the comments of their first hour, written as CSV."""
+    result = trends.viral_rate_by_early_comments(_clean(spark, data_dir), read_comments(spark, data_dir))
+    return published(result, _report_path(spark, "viral_rate_by_early_comments"))
+
+
+def title_spread_across_communities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles that appear in several communities, and how they moved on."""
+    return trends.title_spread(_clean(spark, data_dir))
+
+
+def trending_title_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's fifty title words with the largest growth."""
+    return trends.trending_title_words(_clean(spark, data_dir), read_stop_words(spark, data_dir))
+
+
+def author_retention_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new authors that is active in every later month."""
+    return trends.author_retention(read_submissions(spark, data_dir), read_comments(spark, data_dir))
+
+
 # --- features and models ---------------------------------------------------------------
 
 def _model_dir(spark: SparkSession, data_dir: str, name: str) -> str:

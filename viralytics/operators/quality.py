@@ -1,4 +1,4 @@
-"""Referential and delivery checks over the raw dumps."""
+"""Completeness, referential and delivery checks over the raw dumps."""
 
 from __future__ import annotations
 
@@ -61,3 +61,37 @@ def comment_count_reconciliation(submissions: DataFrame, comments: DataFrame) ->
         found_n.alias("found_comments"),
         (reported - found_n).alias("difference"),
     )
+
+
+def dump_inventory(submissions: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per table and dump month, from its first to its last: rows, ids, repeats and time span.
+
+    Months without rows are listed with zeros.  Rows are the same when all their columns
+    are; they are compared by a SHA-256 digest, so that no text is shuffled.
+    """
+
+    def one(df: DataFrame, name: str) -> DataFrame:
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*df.columns)).cast("binary"), 256))
+        month = (F.col("yyyy") * 12 + F.col("mm") - 1).alias("month")
+        rows = df.where(F.col("mm").between(1, 12) & F.col("yyyy").isNotNull()).select(month, "id", "created_utc", digest.alias("row"))
+        span = [F.min("first_created_utc").alias("first_created_utc"), F.max("last_created_utc").alias("last_created_utc")]
+        found = (
+            rows.groupBy("month", "id", "row")
+            .agg(F.count(F.lit(1)).alias("rows"), F.min("created_utc").alias("first_created_utc"),
+                 F.max("created_utc").alias("last_created_utc"))
+            .groupBy("month", "id")
+            .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("different"), *span)
+            .groupBy("month")
+            .agg(F.sum("rows").alias("rows"), F.count("id").alias("distinct_ids"),
+                 (F.sum("rows") - F.sum("different")).alias("repeated_rows"), *span)
+        )
+        months = found.agg(F.min("month").alias("low"), F.max("month").alias("high")).where("low IS NOT NULL")
+        listed = months.select(F.explode(F.sequence("low", "high")).alias("month")).join(found, "month", "left")
+        return listed.select(
+            F.lit(name).alias("table_name"), F.floor(F.col("month") / 12).cast("int").alias("yyyy"),
+            (F.col("month") % 12 + 1).alias("mm"),
+            *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "distinct_ids", "repeated_rows")],
+            "first_created_utc", "last_created_utc",
+        )
+
+    return one(submissions, "submissions").unionByName(one(comments, "comments"))

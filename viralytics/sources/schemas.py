@@ -46,6 +46,15 @@ COMMENTS = StructType(
     ]
 )
 
+COMMENT_PARENTS = StructType(
+    [
+        StructField("comment_key", LongType()),
+        StructField("parent_key", LongType()),
+        StructField("comment_id", StringType()),
+        StructField("link_id", StringType()),
+    ]
+)
+
 SENTIMENT_EXAMPLES = StructType(
     [
         StructField("example_id", LongType()),
@@ -59,6 +68,7 @@ STOP_WORDS = StructType([StructField("word", StringType())])
 SCHEMAS = {
     "submissions": SUBMISSIONS,
     "comments": COMMENTS,
+    "comment_parents": COMMENT_PARENTS,
     "sentiment_examples": SENTIMENT_EXAMPLES,
     "stop_words": STOP_WORDS,
 }

@@ -37,6 +37,10 @@ def read_comments(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "comments")
 
 
+def read_comment_parents(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "comment_parents")
+
+
 def read_sentiment_examples(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sentiment_examples")
 
