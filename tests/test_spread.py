@@ -1,26 +1,18 @@
-"""Input spreading: only single-split inputs are repartitioned, and no row changes."""
+"""Input spreading: only on request, and no row changes."""
 
 from viralytics.session import spread
 
 
-def test_one_partition_is_spread_over_all_cores(spark):
-    df = spark.range(0, 1000, numPartitions=1).withColumnRenamed("id", "key")
-    out = spread(df, "key")
-    assert out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r["key"] for r in out.collect()) == list(range(1000))
-
-
-def test_enough_partitions_are_left_alone(spark):
-    cores = spark.sparkContext.defaultParallelism
-    df = spark.range(0, 1000, numPartitions=cores)
+def test_rows_stay_where_they_are_without_the_setting(spark):
+    df = spark.range(0, 1000, numPartitions=1)
     assert spread(df, "id") is df
 
 
-def test_persisted_rows_can_be_spread(spark):
-    df = spark.range(0, 50, numPartitions=1).persist()
+def test_rows_are_dealt_over_the_wanted_partitions(spark):
+    spark.conf.set("viralytics.input.partitions", "5")
     try:
-        out = spread(df, "id")
-        assert out.count() == 50
-        assert out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+        out = spread(spark.range(0, 1000, numPartitions=1), "id")
+        assert out.rdd.getNumPartitions() == 5
+        assert sorted(r["id"] for r in out.collect()) == list(range(1000))
     finally:
-        df.unpersist()
+        spark.conf.unset("viralytics.input.partitions")

@@ -38,7 +38,7 @@ from .plans import modeling, refresh, reports, scoring
 from .sources import ingest
 from .sources.schemas import SCHEMAS
 from .streaming import jobs as streaming
-from .session import output_dir, spread
+from .session import output_dir, spread, written
 from .sources.sinks import published, write_partitioned
 from .sources.tables import (
     read_comment_parents,
@@ -254,37 +254,35 @@ def title_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _title_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Tokenizing titles is the costly part: make sure every core gets titles.
     posts = spread(_clean(spark, data_dir).select("id", "title", "score", "num_comments"), "id")
-    return vocabulary.title_documents(posts, read_stop_words(spark, data_dir))
+    return vocabulary.title_documents(posts)
 
 
 def title_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vocabulary.title_vocabulary(_title_docs(spark, data_dir))
+    return vocabulary.title_vocabulary(_title_docs(spark, data_dir), read_stop_words(spark, data_dir))
 
 
 def viral_vocabulary_tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = _title_docs(spark, data_dir)
-    result = vocabulary.viral_vocabulary_tfidf(docs, vocabulary.title_vocabulary(docs))
+    result = vocabulary.viral_vocabulary_tfidf(_title_docs(spark, data_dir), read_stop_words(spark, data_dir))
     return published(result, _report_path(spark, "viral_vocabulary_tfidf"))
 
 
 def distinctive_viral_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = _title_docs(spark, data_dir)
-    return vocabulary.distinctive_viral_words(docs, vocabulary.title_vocabulary(docs))
+    return vocabulary.distinctive_viral_words(_title_docs(spark, data_dir), read_stop_words(spark, data_dir))
 
 
 # --- sentiment -----------------------------------------------------------------------
 
 def _sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the sentiment model, save it, and return the saved table."""
-    path = _table_path(spark, data_dir, "sentiment_model")
-    sentiment.train_sentiment_model(read_sentiment_examples(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """The sentiment model, trained into a table of its own that no later run replaces."""
+    return written(sentiment.train_sentiment_model(read_sentiment_examples(spark, data_dir)), "sentiment-model")
 
 
 def train_sentiment_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _sentiment_model(spark, data_dir)
+    """Train the sentiment model, save it in place of an earlier one, and return it."""
+    model = _sentiment_model(spark, data_dir)
+    model.write.mode("overwrite").parquet(_table_path(spark, data_dir, "sentiment_model"))
+    return model
 
 
 def title_sentiment_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -550,12 +548,13 @@ def run_report_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_new_posts_viral_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the viral model on all dump months before the newest one, save it, then
-    score the newest month's clean posts with the saved model."""
+    """Score the newest dump month's clean posts with the viral model saved for that month.
+    The first run for a month trains it on all months before."""
     posts = read_submissions(spark, data_dir)
     year, month = scoring.latest_month(posts)
-    model_dir = _model_dir(spark, data_dir, "viral_scoring")
-    scoring.train_viral_model(posts, scoring.month_key(year, month), model_dir)
+    model_dir = _model_dir(spark, data_dir, os.path.join("viral_scoring", str(scoring.month_key(year, month))))
+    if not scoring.is_trained(spark, model_dir):
+        scoring.train_viral_model(posts, scoring.month_key(year, month), model_dir)
     out = _table_path(spark, data_dir, "viral_predictions")
     return scoring.score_month(spark, posts, year, month, model_dir, out)
 

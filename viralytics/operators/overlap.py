@@ -1,11 +1,8 @@
 """Shared authors between the largest communities.
 
-For the ``k`` communities with the most distinct post authors, count for every
-pair how many authors posted in both.  Each author becomes one row of ``k``
-presence bits; a single aggregation over those rows sums ``bit_i * bit_j`` for
-every pair, i.e. the Gram matrix of the author-by-community presence matrix.
-No pair rows are ever emitted per author, the work is one pass over authors
-with map-side partial sums, and the result has ``k * (k - 1) / 2`` rows.
+For the ``k`` communities with the most distinct post authors, count for every pair how
+many authors posted in both.  Authors with the same set of these communities are counted
+together first, so pairs are only made per set, never per author.
 """
 
 from __future__ import annotations
@@ -14,10 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import BOT, DELETED
-
-# Report size bound: k presence columns give k*(k-1)/2 pair sums in one
-# aggregation; past this the generated code outgrows the JVM's method limit.
-MAX_COMMUNITIES = 64
+from ..session import written
 
 
 def active_post_authors(posts: DataFrame) -> DataFrame:
@@ -53,44 +47,23 @@ def community_author_overlap(posts: DataFrame, k: int = 20) -> DataFrame:
     each side's author count, the authors who posted in both, and the Jaccard
     index shared / (authors_a + authors_b - shared).  ``community_a`` is the
     larger of the two."""
-    if not 2 <= k <= MAX_COMMUNITIES:
-        raise ValueError(f"k must be between 2 and {MAX_COMMUNITIES}, got {k}")
-    pairs = active_post_authors(posts)
-    top = largest_communities(pairs, k)
-    # k rows by construction, so the broadcast is bounded by the parameter.
-    present = pairs.join(F.broadcast(top.select("community", "position")), "community")
-    bits = present.groupBy("author").agg(
-        *[F.max(F.when(F.col("position") == i, 1).otherwise(0)).alias(f"_p{i}") for i in range(k)]
-    )
-    sums = bits.agg(
-        *[
-            F.sum(F.col(f"_p{i}") * F.col(f"_p{j}")).alias(f"_s{i}_{j}")
-            for i in range(k)
-            for j in range(i + 1, k)
-        ]
-    )
-    cells = F.array(
-        *[
-            F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"), F.col(f"_s{i}_{j}").alias("shared"))
-            for i in range(k)
-            for j in range(i + 1, k)
-        ]
+    if k < 2:
+        raise ValueError(f"k must be at least 2, got {k}")
+    pairs = written(active_post_authors(posts), "community-authors")
+    top = written(largest_communities(pairs, k), "largest-communities")
+    sets = (
+        pairs.join(top, "community")
+        .groupBy("author")
+        .agg(F.array_sort(F.collect_set("position")).alias("places"))
+        .groupBy("places")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    matrix = sums.select(F.explode(cells).alias("c")).select("c.a", "c.b", "c.shared")
-    side_a = top.select(F.col("position").alias("a"), F.col("community").alias("community_a"),
-                        F.col("authors").alias("authors_a"))
-    side_b = top.select(F.col("position").alias("b"), F.col("community").alias("community_b"),
-                        F.col("authors").alias("authors_b"))
-    shared = F.coalesce(F.col("shared"), F.lit(0)).cast("bigint")
-    return (
-        matrix.join(F.broadcast(side_a), "a")
-        .join(F.broadcast(side_b), "b")
-        .select(
-            "community_a",
-            "community_b",
-            "authors_a",
-            "authors_b",
-            shared.alias("shared_authors"),
-            (shared / (F.col("authors_a") + F.col("authors_b") - shared)).alias("jaccard"),
-        )
+    both = sets.select("places", "n", F.explode("places").alias("a")).select("a", "n", F.explode("places").alias("b"))
+    shared = both.where("a < b").groupBy("a", "b").agg(F.sum("n").alias("shared"))
+    side_a = top.select(F.col("position").alias("a"), F.col("community").alias("community_a"), F.col("authors").alias("authors_a"))
+    side_b = top.select(F.col("position").alias("b"), F.col("community").alias("community_b"), F.col("authors").alias("authors_b"))
+    n = F.coalesce("shared", F.lit(0))
+    return side_a.join(side_b, F.col("a") < F.col("b")).join(shared, ["a", "b"], "left").select(
+        "community_a", "community_b", "authors_a", "authors_b", n.alias("shared_authors"),
+        (n / (F.col("authors_a") + F.col("authors_b") - n)).alias("jaccard"),
     )

@@ -5,96 +5,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import viral_flag
+from ..functions.columns import count_true, viral_flag
 from ..functions.text import split_terms
 
-# Largest stop-word list that is shipped to every task as an array literal.
-MAX_STOP_WORDS = 100_000
+GROUPS = ("viral", "average")
 
 
-def with_stop_list(df: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Attach the stop-word list as one array column (``_stop``).
+def title_tokens(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Per post with a title: lower-cased terms, stop words and empty strings removed.
 
-    The list is a fixed, small table; its size is checked before it is
-    broadcast as a single row.
+    The stop words travel with the titles as one array: a list for a language, whose
+    length does not grow with the posts.
     """
-    n = stop_words.count()
-    if n > MAX_STOP_WORDS:
-        raise ValueError(f"stop-word list has {n} entries, more than {MAX_STOP_WORDS}")
     stop = stop_words.where(F.col("word").isNotNull()).agg(F.collect_set("word").alias("_stop"))
-    return df.crossJoin(F.broadcast(stop))
-
-
-def title_tokens(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Per post with a title: lower-cased terms, stop words and empty strings removed."""
-    rows = with_stop_list(posts.where(F.col("title").isNotNull()), stop_words)
+    rows = posts.where(F.col("title").isNotNull()).crossJoin(stop)
     return rows.select("id", split_terms("title", F.col("_stop")).alias("terms"))
 
 
-def title_documents(clean: DataFrame, stop_words: DataFrame, min_title_length: int = 5) -> DataFrame:
-    """Documents of the vocabulary jobs: clean posts with a title longer than
-    ``min_title_length``, with their terms and viral group ('viral', 'average',
-    NULL when the flag is unknown)."""
-    docs = clean.where(F.col("title").isNotNull() & (F.length("title") > F.lit(min_title_length)))
+def title_documents(clean: DataFrame, min_title_length: int = 5) -> DataFrame:
+    """Documents of the vocabulary jobs: titles of clean posts longer than
+    ``min_title_length`` with their viral group ('viral', 'average', NULL when the flag
+    is unknown)."""
     flag = viral_flag()
-    return with_stop_list(docs, stop_words).select(
-        split_terms("title", F.col("_stop")).alias("terms"),
-        F.when(flag, F.lit("viral")).when(~flag, F.lit("average")).alias("group"),
+    return clean.where(F.length("title") > F.lit(min_title_length)).select(
+        "title", F.when(flag, F.lit("viral")).when(~flag, F.lit("average")).alias("group")
     )
 
 
-def term_occurrences(docs: DataFrame) -> DataFrame:
-    """One row per term occurrence: ``term``, ``group`` and ``first`` = whether this
-    is the term's first occurrence in its document (so counting ``first`` counts
-    documents without needing a document key)."""
-    return docs.select("group", "terms", F.posexplode("terms").alias("pos", "term")).select(
-        "group", "term", (F.array_position("terms", F.col("term")) == F.col("pos") + 1).alias("first")
+def term_statistics(docs: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Per term: how often and in how many documents it stands, overall and per group.
+
+    One pass over the titles; stop words are taken out of the far smaller result.
+    """
+    terms = docs.select("group", F.array_sort(split_terms("title")).alias("terms"))
+    # Among sorted terms, a term is new to its document where the one before it differs.
+    marked = F.transform(
+        "terms", lambda t, i: F.struct(t.alias("term"), (~F.get("terms", i - 1).eqNullSafe(t)).alias("first"))
+    )
+    counts = [F.count(F.lit(1)).alias("term_count"), count_true(F.col("first")).alias("doc_count")]
+    for group in GROUPS:
+        mine = F.col("group") == group
+        counts += [count_true(mine).alias(f"{group}_count"), count_true(mine & F.col("first")).alias(f"{group}_docs")]
+    stats = terms.select("group", F.inline(marked)).groupBy("term").agg(*counts)
+    return stats.join(stop_words.select(F.col("word").alias("term")), "term", "left_anti")
+
+
+def _vocabulary(docs: DataFrame, stop_words: DataFrame, size: int = 10000, min_docs: int = 5) -> DataFrame:
+    stats = term_statistics(docs, stop_words).where(F.col("doc_count") >= F.lit(min_docs))
+    totals = docs.agg(
+        F.count(F.lit(1)).alias("all_titles"), *[count_true(F.col("group") == g).alias(f"{g}_titles") for g in GROUPS]
     )
+    top = stats.orderBy(F.desc("term_count"), F.asc("term")).limit(size)
+    return top.crossJoin(totals).withColumn("idf", F.ln((F.col("all_titles") + 1) / (F.col("doc_count") + 1)))
 
 
-def title_vocabulary(docs: DataFrame, size: int = 10000, min_docs: int = 5) -> DataFrame:
+def title_vocabulary(docs: DataFrame, stop_words: DataFrame, size: int = 10000, min_docs: int = 5) -> DataFrame:
     """Terms in at least ``min_docs`` documents, the ``size`` most frequent (ties by
     term), with term count, document count and ``idf = ln((m+1)/(df+1))``."""
-    m = docs.agg(F.count(F.lit(1)).alias("_m"))
-    stats = term_occurrences(docs).groupBy("term").agg(
-        F.count(F.lit(1)).alias("term_count"),
-        F.count_if("first").alias("doc_count"),
-    )
-    top = stats.where(F.col("doc_count") >= F.lit(min_docs)).orderBy(F.desc("term_count"), F.asc("term")).limit(size)
-    return top.crossJoin(F.broadcast(m)).select(
-        "term",
-        "term_count",
-        "doc_count",
-        F.ln((F.col("_m") + 1) / (F.col("doc_count") + 1)).alias("idf"),
-    )
-
+    return _vocabulary(docs, stop_words, size, min_docs).select("term", "term_count", "doc_count", "idf")
 
-def group_term_scores(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per (group, vocabulary term): summed TF-IDF over the group's documents,
-    mean over the group's documents, and the number of documents containing it.
 
-    The vocabulary is at most ``size`` rows (a parameter), so it is broadcast.
-    """
-    grouped = docs.where(F.col("group").isNotNull())
-    n_docs = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("_docs"))
-    per_term = (
-        term_occurrences(grouped)
-        .join(F.broadcast(vocabulary.select("term", "idf")), "term")
-        .groupBy("group", "term")
-        .agg(F.count(F.lit(1)).alias("_occ"), F.count_if("first").alias("docs"), F.first("idf").alias("idf"))
+def viral_vocabulary_tfidf(docs: DataFrame, stop_words: DataFrame, top: int = 50) -> DataFrame:
+    """The ``top`` vocabulary terms of each group by TF-IDF summed over the group's titles
+    (score 0 excluded), ranked, with the mean over these titles."""
+    per_group = F.array(
+        *[F.struct(F.lit(g).alias("group"), F.col(f"{g}_count").alias("n"), F.col(f"{g}_titles").alias("titles")) for g in GROUPS]
     )
-    return per_term.join(F.broadcast(n_docs), "group").select(
-        "group",
-        "term",
-        "docs",
-        (F.col("_occ") * F.col("idf")).alias("tfidf_score"),
-        (F.col("_occ") * F.col("idf") / F.col("_docs")).alias("mean_tfidf"),
+    score = F.col("n") * F.col("idf")
+    scores = _vocabulary(docs, stop_words).select("term", "idf", F.inline(per_group)).where(score > 0).select(
+        "group", "term", score.alias("tfidf_score"), (score / F.col("titles")).alias("mean_tfidf")
     )
-
-
-def viral_vocabulary_tfidf(docs: DataFrame, vocabulary: DataFrame, top: int = 50) -> DataFrame:
-    """The ``top`` terms of each group by summed TF-IDF (score 0 excluded), ranked."""
-    scores = group_term_scores(docs, vocabulary).where(F.col("tfidf_score") > 0)
     rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("tfidf_score"), F.asc("term")))
     return (
         scores.withColumn("rank", rank)
@@ -104,11 +84,8 @@ def viral_vocabulary_tfidf(docs: DataFrame, vocabulary: DataFrame, top: int = 50
     )
 
 
-def distinctive_viral_words(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def distinctive_viral_words(docs: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Vocabulary terms found in viral titles and in no average title."""
-    scores = group_term_scores(docs, vocabulary)
-    viral = scores.where(F.col("group") == "viral")
-    average = scores.where((F.col("group") == "average") & (F.col("docs") > 0)).select("term")
-    return viral.where(F.col("docs") > 0).join(average, "term", "left_anti").select(
-        "term", F.col("docs").alias("viral_docs"), "tfidf_score"
+    return _vocabulary(docs, stop_words).where((F.col("viral_docs") > 0) & (F.col("average_docs") == 0)).select(
+        "term", "viral_docs", (F.col("viral_count") * F.col("idf")).alias("tfidf_score")
     )

@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from ..operators import features as feat
 from ..operators import models
-from ..session import path_exists, spread
+from ..session import path_exists
 from ..sources.sinks import published
 
 REGRESSION_SCHEMA = StructType([
@@ -31,24 +31,12 @@ def _sizes(train: DataFrame, test: DataFrame) -> tuple[int, int]:
     return train.count(), test.count()
 
 
-def _persist_spread(df: DataFrame) -> DataFrame:
-    # Persist, then spread over every core if the rows sit in too few partitions
-    # (each fit iteration and tree level runs one task per partition).
-    cached = df.persist()
-    spread_out = spread(cached, "id")
-    if spread_out is cached:
-        return cached
-    spread_out = spread_out.persist()
-    spread_out.count()
-    cached.unpersist()
-    return spread_out
-
-
 def _persisted_split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    # The feature rows are read several times (one fit per model, each iterative):
-    # keep the pruned feature columns in memory (spilling to disk) while fitting.
-    train, test = models.split(rows)
-    return _persist_spread(train), _persist_spread(test)
+    # Every fit reads the narrow feature rows many times, one task per partition: keep them
+    # in memory (spilling to disk), dealt by id over the session's shuffle partitions.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    train, test = (side.repartition(partitions, "id").persist() for side in models.split(rows))
+    return train, test
 
 
 def importance_table(spark: SparkSession, pairs: list[tuple[str, float]]) -> DataFrame:

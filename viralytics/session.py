@@ -90,20 +90,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` over every core when it has fewer
-    partitions than the cluster has cores; otherwise return it unchanged.
-
-    Meant for rows read straight from files ahead of CPU-heavy per-row work
-    (tokenizing, model fitting): one large file with a single row group is read
-    by one task, and everything after the read would run on one core.  A table
-    stored in many files already has enough partitions, so on a cluster this
-    adds no shuffle.  ``df`` must not contain a shuffle of its own (counting its
-    partitions would run it); persisted DataFrames are fine.  Streaming
-    DataFrames are returned as they are.
+    """Hash-partition ``df`` by ``keys`` into ``viralytics.input.partitions`` partitions.
+
+    Without that setting, and for streams, ``df`` is returned as it is.  Set it where a
+    table comes as one large file with a single row group, which one task reads: costly
+    work on its texts would then run on one core.  Tables of many files need no such shuffle.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
+    partitions = df.sparkSession.conf.get("viralytics.input.partitions", None)
+    return df.repartition(int(partitions), *keys) if partitions and not df.isStreaming else df
