@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from viralytics.operators import virality
 from viralytics.operators.clean import clean_posts
-from viralytics.plans import refresh
+from viralytics.plans import refresh, reports
 from viralytics.sources import ingest
 from viralytics.sources.tables import read_comments, read_submissions
 
@@ -53,13 +53,9 @@ def test_refresh_in_two_runs_equals_reports_over_all_months(spark):
             assert (m // 100, m % 100, step) in finished
 
     good = clean_posts(ingest.read_good(spark, os.path.join(state, "ingested_submissions"), "submissions"))
-    direct = {
-        "viral_rate_by_hour": virality.viral_rate_by_hour(good),
-        "viral_rate_by_weekday": virality.viral_rate_by_weekday(good),
-        "hour_weekday_heatmap": virality.hour_weekday_heatmap(good),
-        "community_virality_absolute": virality.community_virality_absolute(good),
-    }
+    direct = dict(reports.report_builders(good)) | {"hour_weekday_heatmap": virality.hour_weekday_heatmap(good)}
     for name, want in direct.items():
+        want = reports.as_csv(want)
         written = spark.read.schema(want.schema).option("header", True).csv(os.path.join(state, "reports", name))
         _same(written, want)
 

@@ -7,7 +7,9 @@ State lives under one folder:
 * ``partials/`` per dump month, the additive statistics of clean posts by
   (community, UTC weekday, UTC hour): post count, viral count, score and
   comment sums, partitioned by (yyyy, mm);
-* ``reports/<name>/`` the reports derived from all partials, one CSV each;
+* ``clean_posts/`` per dump month, the few columns of clean posts that medians,
+  percentiles and author reports need, which do not add up over months;
+* ``reports/<name>/`` every report of the suite and the heatmap, one CSV each;
 * ``log/`` one row per finished (month, step).
 
 A month runs its steps in order and appends a log row after each step has
@@ -15,8 +17,8 @@ committed its output.  Every step is idempotent (dynamic partition overwrite
 of the month's folders, an upsert that keeps the newest snapshot), so a run
 that dies between a write and its log row simply repeats that step; steps
 already logged are skipped, which is how a failed refresh resumes.  Only the
-new month's rows are read for the per-month steps; the derived reports read
-the partials, which are a small fraction of the posts.
+new month's rows are read for the per-month steps; the reports read the partials
+and the narrow clean posts, never a text.
 """
 
 from __future__ import annotations
@@ -33,7 +35,8 @@ from ..operators import snapshots
 from ..operators.clean import clean_posts
 from ..session import path_exists
 from ..sources import ingest
-from ..sources.sinks import write_partitioned, write_report
+from ..sources.sinks import published, write_partitioned
+from .reports import REPORT_COLUMNS, as_csv, report_builders
 
 LOG_SCHEMA = StructType([
     StructField("yyyy", IntegerType()),
@@ -43,7 +46,7 @@ LOG_SCHEMA = StructType([
     StructField("finished_at", TimestampType()),
 ])
 
-MONTH_STEPS = ("ingest_submissions", "ingest_comments", "current_submissions", "current_comments", "post_partials")
+MONTH_STEPS = ("ingest_submissions", "ingest_comments", "current_submissions", "current_comments", "post_partials", "clean_posts")
 PARTIAL_KEYS = ("community", "dayofweek", "hour_utc")
 
 
@@ -168,15 +171,18 @@ class MonthlyRefresh:
             return partials.sparkSession.read.parquet(self.path("partials")).where(
                 (F.col("yyyy") == year) & (F.col("mm") == month)
             ).count()
+        if step == "clean_posts":
+            good = _month(ingest.read_good(self.spark, self.path("ingested_submissions"), "submissions"), year, month)
+            write_partitioned(clean_posts(good).select(*REPORT_COLUMNS, "yyyy", "mm"), self.path("clean_posts"))
+            return _month(self.spark.read.parquet(self.path("clean_posts")), year, month).count()
         raise ValueError(f"unknown step {step}")
 
     def write_reports(self) -> dict[str, int]:
-        partials = self.spark.read.parquet(self.path("partials"))
-        counts = {}
-        for name, report in reports_from_partials(partials).items():
-            write_report(report, self.path(os.path.join("reports", name)))
-            counts[name] = self.spark.read.option("header", True).csv(self.path(os.path.join("reports", name))).count()
-        return counts
+        clean = self.spark.read.parquet(self.path("clean_posts")).select(*REPORT_COLUMNS)
+        reports = dict(report_builders(clean)) | reports_from_partials(self.spark.read.parquet(self.path("partials")))
+        return {
+            name: published(as_csv(report), self.path(os.path.join("reports", name))).count() for name, report in reports.items()
+        }
 
     def run(self) -> DataFrame:
         """Process every source month with unfinished steps, then rebuild the

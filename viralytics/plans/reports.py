@@ -12,6 +12,8 @@ from ..operators import authors, distribution, virality
 from ..operators.clean import clean_posts
 from ..sources.sinks import published
 
+#: What the reports read of a clean post.
+REPORT_COLUMNS = ("author", "community", "score", "num_comments", "created_utc")
 SUITE_SCHEMA = StructType([StructField("report", StringType()), StructField("rows_written", LongType())])
 
 
@@ -35,22 +37,23 @@ def report_builders(clean: DataFrame) -> list[tuple[str, DataFrame]]:
     ]
 
 
+def as_csv(report: DataFrame) -> DataFrame:
+    """``report`` with array columns (the percentile lists) as JSON text, which CSV can hold."""
+    arrays = [f.name for f in report.schema.fields if f.dataType.typeName() == "array"]
+    return report.withColumns({name: F.to_json(name) for name in arrays})
+
+
 def run_report_suite(posts: DataFrame, out_dir: str) -> DataFrame:
     """Write each report as one CSV with header under ``out_dir/<report>``, replacing
     what was there, and return (report, rows_written).
 
-    Reports run in order; the first failure raises and stops the suite.  Array
-    columns (the percentile lists) are written as their JSON text.
+    Reports run in order; the first failure raises and stops the suite.
     """
     spark = posts.sparkSession
     rows = []
-    clean = clean_posts(posts).select("id", "author", "community", "score", "num_comments", "created_utc").persist()
+    clean = clean_posts(posts).select(*REPORT_COLUMNS).persist()
     for name, report in report_builders(clean):
-        flat = report
-        for field in report.schema.fields:
-            if field.dataType.typeName() == "array":
-                flat = flat.withColumn(field.name, F.to_json(F.col(field.name)))
-        rows_written = published(flat, os.path.join(out_dir, name))
+        rows_written = published(as_csv(report), os.path.join(out_dir, name))
         rows.append((name, rows_written.count()))
     clean.unpersist()
     return spark.createDataFrame(rows, SUITE_SCHEMA)
