@@ -15,7 +15,6 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import (
     BinaryClassificationEvaluator,
     MulticlassClassificationEvaluator,
-    RegressionEvaluator,
 )
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -63,8 +62,12 @@ def regressors() -> dict:
 
 
 def regression_metrics(pred: DataFrame) -> tuple[float, float]:
-    ev = RegressionEvaluator(labelCol="label", predictionCol="prediction")
-    return ev.evaluate(pred, {ev.metricName: "rmse"}), ev.evaluate(pred, {ev.metricName: "r2"})
+    """RMSE and R² of predictions, from one pass over them."""
+    error = F.col("label") - F.col("prediction")
+    squares, variance = pred.agg(F.avg(error * error), F.var_pop("label")).first()
+    if squares is None:
+        return float("nan"), float("nan")
+    return squares**0.5, 1 - squares / variance if variance else float("nan")
 
 
 def log_scaled(df: DataFrame) -> DataFrame:
