@@ -134,6 +134,18 @@ def test_boilerplate_goes_and_other_lines_stay(spark):
     assert rows[20]["text"] is None and rows[21]["text"] == "" and rows[3]["dropped_lines"] == 1
 
 
+def test_near_copies_of_a_page_keep_their_lines(spark):
+    rng = random.Random(5)
+    article = [" ".join(words(rng, 12)) for _ in range(10)]
+    copies = ["\n".join([*article[: i % 10], f"changed {i}", *article[i % 10 + 1 :]]) for i in range(60)]
+    dated = ["\n".join([*article[:4], f"read {i} times", *article[4:]]) for i in range(60)]
+    others = ["Home\nNews\nImprint\n" + "\n".join(" ".join(words(rng, 12)) for _ in range(5)) for _ in range(60)]
+    for near in (copies, dated):
+        rows = {r["doc_id"]: r["text"] for r in drop_boilerplate(documents(spark, near + others)).collect()}
+        assert [rows[i] for i in range(60)] == near
+        assert [rows[60 + i] for i in range(60)] == [t.removeprefix("Home\nNews\nImprint\n") for t in others]
+
+
 def test_test_passages_are_found_with_offsets(spark):
     item = [f"t{i}" for i in range(14)]
     texts = ["É before, " + " ".join(item[2:13]).upper() + "! after", " ".join(item[:9]), "short Answer", None, ""]

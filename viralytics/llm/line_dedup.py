@@ -16,12 +16,54 @@ from .columns import free_names
 MAX_SHARE = 0.1
 #: ... if it stands on at least this many of them; on small sites chance repeats weigh too much.
 MIN_PAGES = 5
+#: Pages are near copies if the same repeated lines make up at least this share of their characters.
+NEAR_COPY = 0.8
+
+
+def _lines(text: Column) -> Column:
+    """The distinct lines of a text that are not blank, without surrounding spaces."""
+    return F.array_distinct(F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != ""))
 
 
 def _line_keys(text: Column) -> Column:
-    """Hash of every distinct line of a text, without surrounding spaces; blank lines have none."""
-    lines = F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
-    return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
+    """Hash of every distinct line of a text."""
+    return F.transform(_lines(text), lambda line: F.xxhash64(line))
+
+
+def _count_lines(pages: DataFrame, min_pages: int) -> DataFrame:
+    """On how many different ``page`` values of its ``site`` each of the ``lines`` stands, if on
+    ``min_pages`` or more, and the site's ``total`` of pages."""
+    # The page itself is counted as one more line, numbered null, which gives the site's total.
+    lines = pages.select("site", "page", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), "lines")).alias("line"))
+    counts = lines.distinct().groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages"))
+    counts = written(counts.where((F.col("pages") >= min_pages) | F.col("line").isNull()), "line-counts")
+    totals = counts.where(F.col("line").isNull()).select("site", F.col("pages").alias("total"))
+    return counts.where(F.col("line").isNotNull()).join(totals, "site")
+
+
+def _frequent_lines(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
+    frequent = _count_lines(pages, min_pages).where(F.col("pages") > F.col("total") * F.lit(max_share))
+    return frequent.groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+
+
+def _near_copies_as_one(pages: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Give near copies the same ``page``.
+
+    Near copies consist almost wholly of lines that their site repeats.  They are known by
+    the smallest hash among these lines: copies that each lack a few of the lines still
+    have at most a few such hashes between them, however many copies there are.
+    """
+    repeated = written(repeated, "repeated-lines").select("site", F.col("lines").alias("repeated"))
+    shared = F.array_intersect("lines", "repeated")
+    length = F.aggregate(
+        F.arrays_zip("lines", "lengths"),
+        F.lit(0),
+        lambda total, line: total + F.when(F.array_contains("shared", line["lines"]), line["lengths"]).otherwise(0),
+    )
+    whole = F.aggregate("lengths", F.lit(0), lambda total, n: total + n)
+    found = pages.join(repeated, "site", "left").withColumn("shared", shared)
+    near = (F.size("shared") > 1) & (length >= whole * F.lit(NEAR_COPY))
+    return found.select("site", F.when(near, F.array_min("shared")).otherwise(F.col("page")).alias("page"), "lines")
 
 
 def boilerplate_lines(
@@ -33,22 +75,20 @@ def boilerplate_lines(
 ) -> DataFrame:
     """One row per site that has boilerplate: ``site`` and the hashes of its ``lines``.
 
-    Pages of a site with the same text count once, so a page that was copied often is
-    not taken for boilerplate.  All pages and lines are counted.  Per site at most
-    (mean lines per page) / ``max_share`` lines can pass, which bounds each array.
+    Pages of a site with the same text count once, and so do near copies, so the text of a
+    page that was copied often is not taken for boilerplate.  All pages and lines are
+    counted, first to find the near copies and then without their repeats.  Per site at
+    most (mean lines per page) / ``max_share`` lines can pass, which bounds each array.
     """
+    lines = _lines(F.col(text_col))
     pages = pages.select(
-        F.col(site_col).alias("site"), F.xxhash64(text_col).alias("page"), _line_keys(F.col(text_col)).alias("lines")
+        F.col(site_col).alias("site"),
+        F.xxhash64(text_col).alias("page"),
+        F.transform(lines, lambda line: F.xxhash64(line)).alias("lines"),
+        F.transform(lines, F.length).alias("lengths"),
     ).where(F.col("site").isNotNull() & (F.size("lines") > 0))
-    # The page itself is counted as one more line, numbered null, which gives the site's total.
-    lines = pages.select("site", "page", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), "lines")).alias("line"))
-    counts = lines.distinct().groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages"))
-    counts = written(counts.where((F.col("pages") >= min_pages) | F.col("line").isNull()), "line-counts")
-    totals = counts.where(F.col("line").isNull()).select("site", F.col("pages").alias("total"))
-    frequent = counts.where(F.col("line").isNotNull()).join(totals, "site").where(
-        F.col("pages") > F.col("total") * F.lit(max_share)
-    )
-    return frequent.groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    repeated = _frequent_lines(pages, max_share, min_pages)
+    return _frequent_lines(_near_copies_as_one(pages, repeated), max_share, min_pages)
 
 
 def drop_boilerplate(
