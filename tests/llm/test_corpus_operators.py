@@ -134,6 +134,13 @@ def test_boilerplate_goes_and_other_lines_stay(spark):
     assert rows[20]["text"] is None and rows[21]["text"] == "" and rows[3]["dropped_lines"] == 1
 
 
+def test_boilerplate_on_few_of_the_pages_goes(spark):
+    own = [f"first {i}\nsecond {i}" for i in range(300)]
+    texts = [f"{t}\nSubscribe" if i < 9 else f"{t}\nTwice" if i < 11 else t for i, t in enumerate(own)]
+    rows = {r["doc_id"]: r["text"] for r in drop_boilerplate(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(300)] == own[:9] + texts[9:]
+
+
 def test_near_copies_of_a_page_keep_their_lines(spark):
     rng = random.Random(5)
     article = [" ".join(words(rng, 12)) for _ in range(10)]

@@ -1,6 +1,6 @@
 """Remove boilerplate lines, judged site by site.
 
-A line that stands on a large share of one site's pages is a menu, a footer or a
+A line that comes back on many different pages of one site is a menu, a footer or a
 notice.  The same line on a single page of another site is text and stays there.
 """
 
@@ -13,7 +13,7 @@ from ..session import written
 from .columns import free_names
 
 #: A line on more than this share of a site's pages is boilerplate ...
-MAX_SHARE = 0.1
+MAX_SHARE = 0.01
 #: ... if it stands on at least this many of them; on small sites chance repeats weigh too much.
 MIN_PAGES = 5
 #: Pages are near copies if the same repeated lines make up at least this share of their characters.
