@@ -55,6 +55,7 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    whole_documents: bool = False,
 ) -> DataFrame:
     """Add ``mix`` to every document: its ``size`` in words, the ``source_size`` and
     ``target`` of its source, and the words ``taken`` from it, repeats counted.
@@ -65,14 +66,19 @@ def mix_sources(
     runs with one ``seed`` agree.  A missing or empty text has size 0.  An existing
     column named ``mix`` is replaced.
 
+    A target seldom ends between two documents.  By default the documents in the slice where
+    it ends are taken in part.  With ``whole_documents`` each of them is taken or left as a
+    whole, by further bits of its hash, and the target is met approximately.
+
     Only one row per source and slice is ever gathered, whatever a source's share of the
     documents; the sources' plan is joined back without moving documents where it is small.
     """
     size, slice_, source, plan = free_names(docs, "size", "slice", "mix_source", "plan")
+    place = F.xxhash64(F.lit(seed), id_col)
     measured = docs.drop("mix").withColumns(
         {
             size: F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint"),
-            slice_: F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(SLICES)),
+            slice_: F.pmod(place, F.lit(SLICES)),
         }
     )
     slices = written(
@@ -106,8 +112,12 @@ def mix_sources(
         .select(F.col("source").alias(source), F.struct("source_size", "target", "whole", "cut").alias(plan)),
         "mix-plan",
     )
+    share = F.least(F.lit(1.0), f"{plan}.cut.share")
+    if whole_documents:
+        within = F.pmod(F.floor(place / SLICES), F.lit(1_000_000)) / 1_000_000
+        share = F.when(within < share, 1.0).otherwise(0.0)
     partly = F.when(F.col(slice_) < F.col(f"{plan}.cut.slice"), F.col(size)).when(
-        F.col(slice_) == F.col(f"{plan}.cut.slice"), F.round(F.col(size) * F.least(F.lit(1.0), f"{plan}.cut.share"))
+        F.col(slice_) == F.col(f"{plan}.cut.slice"), F.round(F.col(size) * share)
     )
     taken = F.col(f"{plan}.whole") * F.col(size) + F.coalesce(partly, F.lit(0))
     joined = measured.join(plans, F.col(source_col).eqNullSafe(F.col(source)), "left")
