@@ -118,6 +118,19 @@ def test_licenses_are_stated_or_inherited(spark):
     }
 
 
+def test_reserved_rights_block_inheritance(spark):
+    files = [
+        ("LICENSE", "Released under the MIT License."), ("a.py", "# Copyright Example Ltd. All rights reserved.\ncode"), ("b.py", "code"),
+        ("c.py", "All rights reserved.\nUse of this source code is governed by a BSD-style license"), ("own/COPYING", "All Rights Reserved"), ("own/d.py", ""),
+    ]
+    found = scan_licenses(spark.createDataFrame(files, "path string, text string"))
+    reserved = ["LicenseRef-All-Rights-Reserved"]
+    assert {r["path"]: (r["licenses"], r["inherited_from"]) for r in found.collect()} == {
+        "LICENSE": (["MIT"], None), "a.py": (reserved, None), "b.py": (["MIT"], ""), "c.py": (["BSD-3-Clause"], None),
+        "own/COPYING": (reserved, None), "own/d.py": (reserved, "own"),
+    }
+
+
 def test_url_rules_match_a_plain_search(spark):
     rules = [("org/", "allow"), ("example.org/es/", "block"), ("com/de/", "block")]
     urls = ["http://A.Example.org/es/1", "https://example.org/en?x", "http://b.com/de/", "http://b.com/DE/", "b.com/de/", None, "x://", "ftp://notorg/"]

@@ -36,7 +36,10 @@ TEMPLATES = (
 #: Names of files that hold the licence of their directory.
 LICENSE_FILE = r"(?i)(?:^|/)(?:licen[sc]e|copying|unlicense)(?:[.-][^/]*)?$"
 #: Lines that may state a licence.
-NOTICE = r"(?i)licen[sc]e|creative commons|public domain|permission is hereby granted"
+NOTICE = r"(?i)licen[sc]e|creative commons|public domain|permission is hereby granted|redistribution and use in source"
+#: Words by which a file that speaks of no licence reserves all rights, and the name for that.
+RESERVED = r"(?i)\ball\W+rights\W+reserved\b"
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 #: Smallest cosine at which a notice counts as its nearest template.
 MIN_COSINE = 0.6
 
@@ -103,18 +106,29 @@ def scan_licenses(
     A file's own notices count before those of a directory.  A directory's licences are
     those of all licence files in it; the top directory is the empty string.  Rows that
     repeat a path count as one file.  Files without a path are left out, and a missing
-    or empty text has no notices.
+    or empty text has no notices.  A file that reserves all rights and speaks of no licence
+    inherits none; many licence texts hold these words too, and there they count for nothing.
     """
     rows = files.select(F.col(path_col).alias("path"), F.col(text_col).alias("text")).where(F.col(path_col).isNotNull())
     lines = F.filter(F.transform(F.split("text", r"\R"), F.trim), lambda line: line.rlike(NOTICE))
     stated = F.when(F.col("path").rlike(LICENSE_FILE), F.array_union(F.array("text"), lines)).when(F.col("text").rlike(NOTICE), lines)
+    reserved = F.col("text").rlike(RESERVED) & ~F.col("text").rlike(NOTICE)
     # Only notices leave the scan, never whole ordinary files.
     notices = written(
-        rows.select("path", F.explode_outer(stated).alias("notice")).select("path", _key(F.col("notice")), "notice"), "notices"
+        rows.select("path", reserved.alias("reserved"), F.explode_outer(stated).alias("notice")).select(
+            "path", "reserved", _key(F.col("notice")), "notice"
+        ),
+        "notices",
     )
     matched = written(match_templates(notices, min_cosine), "matched-notices")
+    license_ = F.coalesce("license", F.when(F.col("reserved"), F.lit(ALL_RIGHTS_RESERVED)))
     own = written(
-        notices.select("path", "key").join(matched, "key").groupBy("path").agg(F.sort_array(F.collect_set("license")).alias("own")), "own-licenses"
+        notices.select("path", "reserved", "key")
+        .join(matched, "key", "left")
+        .where(license_.isNotNull())
+        .groupBy("path")
+        .agg(F.sort_array(F.collect_set(license_)).alias("own")),
+        "own-licenses",
     )
 
     directory = F.regexp_replace("path", r"/?[^/]*$", "")
