@@ -11,7 +11,7 @@ from viralytics.llm.components import connected_components
 from viralytics.llm.decontaminate import find_test_passages, without_test_passages
 from viralytics.llm.inner_products import top_inner_products
 from viralytics.llm.language_id import identify_languages, learn_dictionaries
-from viralytics.llm.licenses import scan_licenses
+from viralytics.llm.licenses import full_texts, scan_licenses
 from viralytics.llm.line_dedup import drop_boilerplate
 from viralytics.llm.mixing import cycled_weights, mix_sources, repeated_documents
 from viralytics.llm.ngram_join import one_of_each_group, similar_groups
@@ -131,6 +131,20 @@ def test_reserved_rights_block_inheritance(spark):
     }
 
 
+def test_full_licence_texts_are_known(spark):
+    texts = dict(full_texts())
+    bsd = texts["BSD-3-Clause"].replace("<copyright holder>", "Example Ltd").replace("copyright holder nor", "Example Ltd nor")
+    bsd = bsd[bsd.index("Copyright") :]
+    files = [(f"{name}/LICENSE", text) for name, text in texts.items()] + [
+        ("bsd/LICENSE", bsd), ("bsd/a.c", "code"), ("head.c", "\n".join(f" * {line}" for line in bsd.splitlines()) + "\ncode"),
+        ("both/LICENSE", texts["Apache-2.0"] + "\n\n" + texts["MIT"]),
+    ]
+    found = scan_licenses(spark.createDataFrame(files, "path string, text string"))
+    assert {r["path"]: r["licenses"] for r in found.collect()} == {f"{name}/LICENSE": [name] for name in texts} | {
+        "bsd/LICENSE": ["BSD-3-Clause"], "bsd/a.c": ["BSD-3-Clause"], "head.c": ["BSD-3-Clause"], "both/LICENSE": ["Apache-2.0", "MIT"],
+    }
+
+
 def test_url_rules_match_a_plain_search(spark):
     rules = [("org/", "allow"), ("example.org/es/", "block"), ("com/de/", "block")]
     urls = ["http://A.Example.org/es/1", "https://example.org/en?x", "http://b.com/de/", "http://b.com/DE/", "b.com/de/", None, "x://", "ftp://notorg/"]

@@ -7,6 +7,10 @@ inherits from the nearest directory above it that holds a licence file.
 
 from __future__ import annotations
 
+import hashlib
+from functools import cache
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,33 +40,51 @@ TEMPLATES = (
 #: Names of files that hold the licence of their directory.
 LICENSE_FILE = r"(?i)(?:^|/)(?:licen[sc]e|copying|unlicense)(?:[.-][^/]*)?$"
 #: Lines that may state a licence.
-NOTICE = r"(?i)licen[sc]e|creative commons|public domain|permission is hereby granted|redistribution and use in source"
+NOTICE = r"(?i)licen[sc]e|creative commons|public domain|permission is hereby granted|redistribution\W+and\W+use\W+in\W+source"
 #: Words by which a file that speaks of no licence reserves all rights, and the name for that.
 RESERVED = r"(?i)\ball\W+rights\W+reserved\b"
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+#: The conditions of a BSD licence, which files hold in full and without naming the licence.
+CONDITIONS = r"(?is)redistribution\W+and\W+use\W+in\W+source.{1,4000}?possibility\W+of\W+such\W+damage"
 #: Smallest cosine at which a notice counts as its nearest template.
 MIN_COSINE = 0.6
+#: The same for full licence texts, which resemble each other much more than short notices.
+MIN_TEXT_COSINE = 0.92
+
+
+@cache
+def full_texts() -> tuple[tuple[str, str], ...]:
+    """The full licence texts to compare with, each with its SPDX identifier."""
+    files = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    return tuple((file.stem, file.read_text(encoding="utf-8")) for file in files)
 
 
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z]+|[0-9]+(?:\.[0-9]+)*"), F.lit(0))
 
 
+def _phrase(text: Column) -> Column:
+    """The terms of a text in order, whatever its line breaks and marks."""
+    return F.concat(F.lit(" "), F.array_join(_terms(text), " "), F.lit(" "))
+
+
 def _key(notice: Column) -> Column:
     """A short stand-in for a notice, which can be a long licence text."""
     return F.md5(notice.cast("binary")).alias("key")
 
 
 def match_templates(notices: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """The nearest template of each notice, if near enough: ``key``, ``license`` and
-    ``cosine``; ties go to the first licence by name.  ``notices`` are pairs of a ``key``
+    """The nearest template of each notice, if near enough: ``key``, ``license``, ``cosine``,
+    whether the notice is a ``full`` licence text, and else the licences whose full text it
+    is a ``part_of``.  Ties go to the first licence by name.  ``notices`` are pairs of a ``key``
     and the ``notice`` it stands for; a notice that many files hold is compared once.
 
     Term weights follow from how many notices and templates hold a term.  The terms are
     joined with those of the templates, a fixed short table.
     """
     spark = notices.sparkSession
-    templates = spark.createDataFrame(list(TEMPLATES), "license string, text string")
+    templates = spark.createDataFrame([*TEMPLATES, *full_texts()], "license string, text string")
+    full = F.col("template").isin([hashlib.md5(text.encode()).hexdigest() for _, text in full_texts()])
     texts = notices.where(F.col("notice").isNotNull()).dropDuplicates(["key"])
     both = texts.select("key", "notice", F.lit("").alias("license")).unionAll(
         templates.select(_key(F.col("text")), F.col("text").alias("notice"), "license")
@@ -91,10 +113,22 @@ def match_templates(notices: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
         .join(F.broadcast(known), "term")
         .groupBy("key", "template", "named")
         .agg(F.sum(F.col("weight") * F.col("with")).alias("cosine"))
-        .where(F.col("cosine") >= min_cosine)
+        .withColumn("full", full)
+        .where(F.col("cosine") >= F.when(F.col("full"), max(min_cosine, MIN_TEXT_COSINE)).otherwise(min_cosine))
+    )
+    best = cosines.groupBy("key").agg(F.min(F.struct((-F.round("cosine", 9)).alias("far"), "named", "full")).alias("best"))
+    best = written(
+        best.select("key", F.col("best.named").alias("license"), (-F.col("best.far")).alias("cosine"), "best.full"), "nearest-templates"
+    )
+    wholes = spark.createDataFrame(list(full_texts()), "whole string, text string").select("whole", _phrase(F.col("text")).alias("words"))
+    parts = (
+        texts.join(best.where(~F.col("full")).select("key"), "key")
+        .select("key", _phrase(F.col("notice")).alias("phrase"))
+        .join(F.broadcast(wholes), F.col("words").contains(F.col("phrase")))
+        .groupBy("key")
+        .agg(F.collect_set("whole").alias("part_of"))
     )
-    best = cosines.groupBy("key").agg(F.min(F.struct((-F.round("cosine", 9)).alias("far"), "named")).alias("best"))
-    return best.select("key", F.col("best.named").alias("license"), (-F.col("best.far")).alias("cosine"))
+    return best.join(parts, "key", "left").withColumn("part_of", F.coalesce("part_of", F.array().cast("array<string>")))
 
 
 def scan_licenses(
@@ -111,6 +145,7 @@ def scan_licenses(
     """
     rows = files.select(F.col(path_col).alias("path"), F.col(text_col).alias("text")).where(F.col(path_col).isNotNull())
     lines = F.filter(F.transform(F.split("text", r"\R"), F.trim), lambda line: line.rlike(NOTICE))
+    lines = F.array_union(lines, F.regexp_extract_all("text", F.lit(CONDITIONS), F.lit(0)))
     stated = F.when(F.col("path").rlike(LICENSE_FILE), F.array_union(F.array("text"), lines)).when(F.col("text").rlike(NOTICE), lines)
     reserved = F.col("text").rlike(RESERVED) & ~F.col("text").rlike(NOTICE)
     # Only notices leave the scan, never whole ordinary files.
@@ -122,14 +157,18 @@ def scan_licenses(
     )
     matched = written(match_templates(notices, min_cosine), "matched-notices")
     license_ = F.coalesce("license", F.when(F.col("reserved"), F.lit(ALL_RIGHTS_RESERVED)))
-    own = written(
+    found = (
         notices.select("path", "reserved", "key")
         .join(matched, "key", "left")
         .where(license_.isNotNull())
         .groupBy("path")
-        .agg(F.sort_array(F.collect_set(license_)).alias("own")),
-        "own-licenses",
+        .agg(F.collect_set(F.struct(license_.alias("license"), "full", "part_of")).alias("found"))
     )
+    # Licence texts name other licences; lines of a text that the file holds in full say nothing more.
+    held = F.transform(F.filter("found", lambda one: F.coalesce(one["full"], F.lit(False))), lambda one: one["license"])
+    said = F.filter("found", lambda one: ~F.coalesce(F.arrays_overlap(one["part_of"], "held"), F.lit(False)))
+    licenses = F.array_distinct(F.array_union("held", F.transform(said, lambda one: one["license"])))
+    own = written(found.withColumn("held", held).select("path", F.sort_array(licenses).alias("own")), "own-licenses")
 
     directory = F.regexp_replace("path", r"/?[^/]*$", "")
     given = own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(directory.alias("above")).agg(
