@@ -222,6 +222,12 @@ def test_languages_and_quality_are_learned(spark):
     assert len(kept ^ {i for i in range(120) if i % 4 < 2}) <= 3
 
 
+def test_a_language_of_few_texts_copied_often_is_learned(spark):
+    rows = [(f"{lang} text", lang) for lang in ("ka", "to", "mi", "ra") for _ in range(1000)]
+    known = learn_dictionaries(spark.createDataFrame(rows, "text string, lang string"), rows=2)
+    assert known == {lang: f"{lang} text".encode() for lang in ("ka", "to", "mi", "ra")}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     tests = spark.createDataFrame([], "item_id int, text string")

@@ -49,18 +49,19 @@ def learn_dictionaries(
 
     It is fitted on at most ``rows`` texts per language, those with the smallest
     hash, and uses ``SAMPLE_CHARS`` characters of each.  Rows without text or
-    language are left out.  The rows are first thinned by hash to a few times that
-    number, so no task ranks a whole language.
+    language are left out.  The different texts are first thinned by hash to a few times
+    that number, so no task ranks a whole language.
     """
     labelled = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & (F.length("text") > 0)
     )
-    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    order = F.xxhash64("text")
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(order).alias("texts")).collect()
+    counts = {row["lang"]: row["rows"] for row in sizes}
     if not counts:
         return {}
-    order = F.xxhash64("text")
     share = F.element_at(
-        F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 4.0 * rows / n))]),
+        F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], min(1.0, 4.0 * rows / row["texts"]))]),
         F.col("lang"),
     )
     thinned = labelled.where(F.pmod(order, F.lit(1_000_000)) < share * 1_000_000).select(
