@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import written
-from .columns import id_fold, read_corpus
+from .columns import id_fold, read_corpus, text_batches
 from .decontaminate import find_test_passages, hit_words
 from .inner_products import top_inner_products
 from .language_id import identify_languages, learn_dictionaries
@@ -15,6 +15,8 @@ from .mixing import cycled_weights, mix_sources
 from .ngram_join import similar_groups
 from .personal_data import KINDS, find_personal_data
 from .quality import ACCEPT, fit_quality, quality_score, statistics_of
+from .repeated_passages import drop_repeated_passages
+from .source_audit import audit_sources
 from .url_filter import judge_urls
 
 URL_RULES = (
@@ -114,3 +116,25 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_listed(strict).cast("binary"), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document remains without passages of 200 bytes that occur elsewhere."""
+    found = drop_repeated_passages(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+    lengths = F.transform("passages.removed", lambda span: span["end"] - span["start"])
+    with text_batches(spark):
+        return written(
+            found.select(
+                "doc_id",
+                "passages.n_bytes",
+                F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, n: total + n).alias("n_removed"),
+                F.size("passages.removed").cast("bigint").alias("n_spans"),
+                F.sha2("passages.kept", 256).alias("kept_sha256"),
+            ),
+            "kept-text",
+        )
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sets the word use of each source apart from its language and from other sources."""
+    return audit_sources(read_corpus(spark, data_dir, "documents"))

@@ -14,6 +14,7 @@ Only hashes are grouped, so a passage may have any number of copies.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ MIN_BYTES = 200
 #: Text in one suffix array.  Longer documents are cut into overlapping pieces.
 SHARD_BYTES = 4 << 20
 #: Windows in one block while stretches are compared, from step to step.
-BLOCKS = (16, 1)
+BLOCKS = (16, 4, 1)
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD1342543DE82EF95)
@@ -37,9 +38,9 @@ _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _STRETCH = pa.struct([(name, pa.int64()) for name in ("shard", "anchor", "whole", "at", "first", "last")])
 _CUT = pa.struct([("n_bytes", pa.int64()), ("removed", pa.list_(_SPAN)), ("kept", pa.binary())])
 _CUT_DDL = "struct<n_bytes: bigint, removed: array<struct<start: bigint, end: bigint>>, kept: binary>"
-_FOUND = pa.schema([("row", pa.int64()), ("repeats", pa.list_(_SPAN)), ("stretches", pa.list_(_STRETCH))])
+_FOUND = pa.schema([("key", pa.binary()), ("repeats", pa.list_(_SPAN)), ("stretches", pa.list_(_STRETCH))])
 _FOUND_DDL = (
-    "row bigint, repeats array<struct<start: bigint, end: bigint>>, stretches array<struct<shard: bigint, "
+    "key binary, repeats array<struct<start: bigint, end: bigint>>, stretches array<struct<shard: bigint, "
     "anchor: bigint, whole: bigint, at: bigint, first: bigint, last: bigint>>"
 )
 
@@ -217,11 +218,10 @@ def _lists(rows: np.ndarray, count: int, columns: list[np.ndarray], kind: pa.Str
 
 
 def find_in_shards(min_bytes: int):
-    """Function for ``mapInArrow``: repeats and stretches of (row, text) batches."""
+    """Function for ``mapInArrow``: repeats and stretches of (key, text) batches."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("row").to_numpy()
             texts = batch.column("text").cast(pa.large_binary())
             bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
             data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
@@ -243,75 +243,81 @@ def find_in_shards(min_bytes: int):
                     to_doc = shift[piece[head]]
                     spans.append((row[piece[head]], repeated[head] + to_doc, repeated[tail] + to_doc + min_bytes))
                 piece = np.searchsorted(begin, found["first"], "right") - 1
-                shard = np.full(len(piece), hash((int(ids[row[0]]), int(shift[0]))))
+                name = int.from_bytes(os.urandom(8), "big", signed=True)
+                shard = np.full(len(piece), name)
                 places = [found[name] + shift[piece] for name in ("at", "first", "last")]
                 stretches.append((row[piece], shard, found["anchor"], found["whole"], *places))
             columns = []
             for found, kind in ((spans, _SPAN), (stretches, _STRETCH)):
                 rows, *values = map(np.concatenate, zip(*found)) if found else [np.zeros(0, int)] * (len(kind) + 1)
-                columns.append(_lists(rows, len(ids), values, kind))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *columns], schema=_FOUND)
+                columns.append(_lists(rows, batch.num_rows, values, kind))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), *columns], schema=_FOUND)
 
     return find
 
 
 def _shared_stretches(texts: DataFrame, stretches: DataFrame, min_bytes: int) -> DataFrame:
-    """``row, start, end`` of what stretches have in common with other shards."""
+    """``key, start, end`` of what stretches have in common with other shards."""
+    shared = stretches.groupBy("anchor").agg(
+        F.min("shard").alias("lowest"), F.max("shard").alias("highest"), (F.min("whole") == F.max("whole")).alias("wholly")
+    ).where("lowest != highest")
+    known = written(stretches.join(shared.select("anchor", "wholly"), "anchor"), "shared-stretches")
     variants = written(
-        stretches.groupBy("anchor", "whole").agg(
-            F.min("shard").alias("low"), F.max("shard").alias("high"), F.min(F.struct("row", "at", "first", "last")).alias("one")
+        known.where("not wholly").groupBy("anchor", "whole").agg(
+            F.min("shard").alias("low"), F.max("shard").alias("high"), F.min(F.struct("key", "at", "first", "last")).alias("one")
         ),
-        "stretches",
+        "stretch-variants",
     )
     equal = variants.where("low != high").select("anchor", "whole")
-    spans = [
-        stretches.join(equal, ["anchor", "whole"]).select("row", F.col("first").alias("start"), (F.col("last") + min_bytes).alias("end"))
-    ]
-    partly = variants.groupBy("anchor").agg(
-        F.min("low").alias("lowest"), F.max("high").alias("highest"), F.count(F.lit(1)).alias("variants")
-    ).where("variants > 1 and lowest != highest")
-    asked = variants.join(partly, "anchor").select("anchor", "low", "high", "one.*")
-    asked = asked.groupBy("row").agg(F.collect_list(F.struct("anchor", "low", "high", "at", "first", "last")).alias("asked"))
-    found = texts.join(asked, "row").select("row", F.encode("text", "UTF-8").alias("text"), F.explode("asked").alias("s"))
+    whole_spans = known.where("wholly").unionByName(known.where("not wholly").join(equal, ["anchor", "whole"], "left_semi"))
+    spans = whole_spans.select("key", F.col("first").alias("start"), (F.col("last") + min_bytes).alias("end"))
+
+    asked = variants.groupBy("one.key").agg(
+        F.collect_list(F.struct("anchor", "low", "high", "one.at", "one.first", "one.last")).alias("asked")
+    )
+    # Copies of a text have the same key, and one of them is enough.
+    found = texts.groupBy("key").agg(F.first("text").alias("text")).join(asked, "key")
+    found = found.select("key", F.encode("text", "UTF-8").alias("text"), F.explode("asked").alias("s")).select("key", "text", "s.*")
     # Windows are named by how far before the anchor they start, from ``near`` to ``far``.
-    stretch = F.col("text").substr((F.col("s.first") + 1).cast("int"), (F.col("s.last") - F.col("s.first") + min_bytes).cast("int"))
-    left = written(
+    items = written(
         found.select(
-            "row", "s.anchor", "s.low", "s.high", "s.at", stretch.alias("bytes"), F.col("s.first").alias("origin"),
-            (F.col("s.at") - F.col("s.last")).alias("near"), (F.col("s.at") - F.col("s.first")).alias("far"),
+            F.monotonically_increasing_id().alias("item"), "key", "anchor", "low", "high", "at", F.col("first").alias("origin"),
+            F.col("text").substr((F.col("first") + 1).cast("int"), (F.col("last") - F.col("first") + min_bytes).cast("int")).alias("bytes"),
+            (F.col("at") - F.col("last")).alias("near"), (F.col("at") - F.col("first")).alias("far"),
         ),
         "partly-equal",
     )
 
-    def piece(start: str, end: str):
-        return f"xxhash64(substring(bytes, cast(at - ({start}) - origin + 1 as int), cast(({start}) - ({end}) + {min_bytes} as int)))"
+    def hashed(far: str, near: str) -> str:
+        """Hash of what lies between the start of the window ``far`` and the end of the window ``near``."""
+        return f"xxhash64(substring(bytes, cast(at - ({far}) - origin + 1 as int), cast(({far}) - ({near}) + {min_bytes} as int)))"
 
+    left = items
     for width in BLOCKS:
         blocks = left.withColumn("block", F.explode(F.expr(f"sequence(near div {width}, far div {width})"))).withColumns({
             "near": F.expr(f"greatest(near, block * {width})"),
             "far": F.expr(f"least(far, block * {width} + {width - 1})"),
-        })
-        blocks = written(
-            blocks.withColumn("core", F.expr(piece(f"block * {width}", f"block * {width} + {width - 1}")))
-            .withColumn("extent", F.expr(f"xxhash64({piece('far', 'near')}, near, far)")),
-            "blocks",
+        }).select(
+            "item", "key", "anchor", "low", "high", "at", "block", "near", "far",
+            # All windows of the block, of this stretch or another one, have the core in common.
+            F.expr(hashed(f"block * {width}", f"block * {width} + {width - 1}")).alias("core"),
+            F.expr(f"xxhash64({hashed('far', 'near')}, near, far)").alias("extent"),
         )
-        key = ["anchor", "block", "core"]
-        agree = blocks.groupBy(key).agg(
-            F.min("low").alias("lowest"), F.max("high").alias("highest"),
-            (F.min("extent") == F.max("extent")).alias("wholly"),
-        ).where("lowest != highest")
-        known = written(blocks.join(agree, key), "agreeing-blocks")
-        spans.append(
-            known.where("wholly and low = high").select(
-                "row", (F.col("at") - F.col("far")).alias("start"), (F.col("at") - F.col("near") + min_bytes).alias("end")
+        groups = ["anchor", "block", "core"]
+        agree = blocks.groupBy(groups).agg(
+            F.min("low").alias("lowest"), F.max("high").alias("highest"), (F.min("extent") == F.max("extent")).alias("wholly")
+        ).where("lowest != highest").select(*groups, "wholly")
+        compared = written(
+            blocks.join(agree, groups).select("item", "key", "at", "near", "far", (F.col("low") == F.col("high")).alias("open"), "wholly"),
+            "compared-blocks",
+        )
+        spans = spans.unionByName(
+            compared.where("wholly and open").select(
+                "key", (F.col("at") - F.col("far")).alias("start"), (F.col("at") - F.col("near") + min_bytes).alias("end")
             )
         )
-        left = known.where("not wholly").select(left.columns)
-    shared = spans[0]
-    for more in spans[1:]:
-        shared = shared.unionByName(more)
-    return shared
+        left = items.drop("near", "far").join(compared.where("not wholly").select("item", "near", "far"), "item")
+    return spans
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -344,17 +350,16 @@ def drop_repeated_passages(docs: DataFrame, text_col: str = "text", min_bytes: i
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")
     docs = docs.drop("passages")
-    row, spans = free_names(docs, "row", "spans")
+    key, spans = free_names(docs, "key", "spans")
+    # What goes from a text depends on its content alone, so texts are known by their hash.
+    docs = docs.withColumn(key, F.unhex(F.md5(F.col(text_col))))
+    texts = docs.where(F.octet_length(text_col) >= min_bytes).select(F.col(key).alias("key"), F.col(text_col).alias("text"))
     with text_batches(docs.sparkSession, 2000):
-        docs = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-texts")
-        texts = docs.select(F.col(row).alias("row"), F.col(text_col).alias("text"))
-        long_enough = texts.where(F.octet_length("text") >= min_bytes)
-        found = written(long_enough.mapInArrow(find_in_shards(min_bytes), _FOUND_DDL), "repeats-in-shards")
-        stretches = found.select("row", F.explode("stretches").alias("s")).select("row", "s.*")
-        shared = _shared_stretches(texts, stretches, min_bytes)
-        own = found.select("row", F.explode("repeats").alias("s")).select("row", "s.*")
-        removed = shared.unionByName(own).groupBy(F.col("row").alias(row)).agg(
-            F.collect_list(F.struct("start", "end")).alias(spans)
-        )
-        cut = docs.join(removed, row, "left").withColumn("passages", F.arrow_udf(_cut, _CUT_DDL)(text_col, spans))
-        return written(cut.drop(row, spans), "texts-without-repeats")
+        found = written(texts.mapInArrow(find_in_shards(min_bytes), _FOUND_DDL), "repeats-in-shards")
+        stretches = found.select("key", F.explode("stretches").alias("s")).select("key", "s.*")
+        own = found.select("key", F.explode("repeats").alias("s")).select("key", "s.*")
+        # Copies find the same spans.
+        removed = _shared_stretches(texts, stretches, min_bytes).unionByName(own).distinct().groupBy(F.col("key").alias(key))
+        removed = written(removed.agg(F.collect_list(F.struct("start", "end")).alias(spans)), "repeated-spans")
+    cut = docs.join(removed, key, "left").withColumn("passages", F.arrow_udf(_cut, _CUT_DDL)(text_col, spans))
+    return cut.drop(key, spans)
