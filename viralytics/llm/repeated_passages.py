@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from .columns import free_names, text_batches
 
 MIN_BYTES = 200
 #: Text in one suffix array.  Longer documents are cut into overlapping pieces.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 #: Windows in one block while stretches are compared, from step to step.
 BLOCKS = (16, 4, 1)
 
@@ -59,12 +60,17 @@ def suffix_array(words: np.ndarray, depth_noted: int = 0) -> tuple[np.ndarray, n
     predecessor that agrees in at least about half of ``depth_noted`` bytes.
 
     Positions are sorted by eight bytes first.  Those that still tie are sorted by the rank
-    of the position ``depth`` bytes on, which doubles the bytes compared every time.
+    of the position ``depth`` bytes on, which doubles the bytes compared every time.  These
+    keys carry their place in the low bits, so plain sorting orders them; the text must be
+    shorter than 2 MB for that.
     """
     n, depth = len(words), 8
+    bits = np.uint64(n.bit_length())
+    low = np.uint64((1 << n.bit_length()) - 1)
     order = np.argsort(words)
+    keys = words[order]
     head = np.ones(n, bool)
-    head[1:] = words[order[1:]] != words[order[:-1]]
+    head[1:] = keys[1:] != keys[:-1]
     slots, rank, close = np.arange(n), np.empty(n, np.int64), np.zeros(n, bool)
     rank[order] = np.maximum.accumulate(np.where(head, slots, 0))
     while True:
@@ -79,12 +85,12 @@ def suffix_array(words: np.ndarray, depth_noted: int = 0) -> tuple[np.ndarray, n
         onward = at + depth
         # Past the end, the shorter suffix comes first.
         second = np.where(onward < n, rank[np.minimum(onward, n - 1)] + n, 2 * n - 1 - onward)
-        keys = rank[at] * (2 * n) + second
-        by = np.argsort(keys)
-        at, keys = at[by], keys[by]
+        keys = ((rank[at] * (2 * n) + second).astype(np.uint64) << bits) | np.arange(len(at), dtype=np.uint64)
+        keys.sort()
+        at = at[(keys & low).astype(np.int64)]
         order[slots] = at
         head = np.ones(len(at), bool)
-        head[1:] = keys[1:] != keys[:-1]
+        head[1:] = (keys[1:] ^ keys[:-1]) > low
         rank[at] = np.maximum.accumulate(np.where(head, slots, 0))
         depth *= 2
 
@@ -94,9 +100,9 @@ def common_prefixes(words: np.ndarray, order: np.ndarray, wanted: np.ndarray, mo
 
     The text is passed from left to right.  A position shares at most one byte less with its
     neighbour than the position before it did, so nothing is compared twice.  Many
-    stretches of 64 positions advance side by side.
+    stretches of 16 positions advance side by side.
     """
-    n, lane = len(order), 64
+    n, lane = len(order), 16
     before = np.full(n, -1)
     before[order[1:]] = order[:-1]
     shared, asked = np.zeros(n, np.int64), np.zeros(n, bool)
@@ -162,15 +168,28 @@ def shard_repeats(text: np.ndarray, may_start: np.ndarray, min_bytes: int) -> tu
     return np.sort(repeated), _stretches(words, np.flatnonzero(sampled), min_bytes)
 
 
+@lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of an odd number and of its inverse, modulo 2^64."""
+    both = []
+    for base in (_STEP, _STEP_BACK):
+        powers = np.full(n, base)
+        powers[0] = 1
+        both.append(np.cumprod(powers))
+    return both[0], both[1]
+
+
 def _stretches(words: np.ndarray, starts: np.ndarray, min_bytes: int) -> dict:
     """Runs of consecutive window ``starts`` with the same anchor, and the hashes of both."""
     if not len(starts):
         return {name: starts for name in ("anchor", "whole", "at", "first", "last")}
     size = max(min_bytes // 5 // 8, 1) * 8
     n = len(words) - size + 1
-    hashes = np.zeros(n, np.uint64)
-    for offset in range(0, size, 8):
-        hashes = _mixed(hashes ^ words[offset : offset + n])
+    # A sum of all words times powers of an odd number hashes any part of the text, once the
+    # part is shifted back to its start.
+    powers, back = (values[: len(words)] for values in _powers(max(len(words), SHARD_BYTES)))
+    sums = np.append(np.uint64(0), np.cumsum(_mixed(words) * powers))
+    hashes = _mixed((sums[size - 7 : size - 7 + n] - sums[:n]) * back[:n])
     # With the position in the low bits, the first of equal anchors is the smallest.
     low = np.uint64((1 << n.bit_length()) - 1)
     smallest = _sliding_min((hashes & ~low) | np.arange(n, dtype=np.uint64), min_bytes - size + 1)
@@ -178,13 +197,7 @@ def _stretches(words: np.ndarray, starts: np.ndarray, min_bytes: int) -> dict:
     cut = np.flatnonzero((np.diff(starts) != 1) | (np.diff(at) != 0))
     first, last = starts[np.append(0, cut + 1)], starts[np.append(cut, len(starts) - 1)]
     at = at[np.append(0, cut + 1)]
-    # A sum of all words times powers of an odd number, shifted back to the start of the stretch.
-    powers = np.full(len(words), _STEP)
-    powers[0] = 1
-    back = np.full(len(words), _STEP_BACK)
-    back[0] = 1
-    sums = np.append(np.uint64(0), np.cumsum(_mixed(words) * np.cumprod(powers)))
-    whole = (sums[last + min_bytes - 7] - sums[first]) * np.cumprod(back)[first]
+    whole = (sums[last + min_bytes - 7] - sums[first]) * back[first]
     for distance in (at - first, at - last):
         whole = _mixed(whole + distance.astype(np.uint64) * _MIX)
     return {"anchor": hashes[at].view(np.int64), "whole": whole.view(np.int64), "at": at, "first": first, "last": last}
