@@ -25,7 +25,7 @@ TOP_TERMS = 200
 #: Shares are whole numbers of this fraction.
 SCALE = 1_000_000_000
 #: Different (source, term) pairs that a task gathers before it hands them on.
-GATHERED = 300_000
+GATHERED = 500_000
 
 # Terms are runs of ASCII letters and of anything beyond ASCII; only A-Z are lower-cased.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -58,13 +58,18 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("text").cast(pa.binary())
         for lang, text, copies in zip(batch.column("lang").to_pylist(), texts, batch.column("copies").to_pylist()):
-            counts = Counter(terms_of(text.as_py()))
+            terms = terms_of(text.as_py())
+            different = set(terms)
             for copy in copies:
                 words, docs = found.setdefault((lang, copy["source"]), (Counter(), Counter()))
-                before, times = len(words), copy["times"]
-                for term, n in counts.items():
-                    words[term] += n * times
-                    docs[term] += times
+                before = len(words)
+                if copy["times"] == 1:
+                    words.update(terms)
+                    docs.update(different)
+                else:
+                    for term, n in Counter(terms).items():
+                        words[term] += n * copy["times"]
+                        docs[term] += copy["times"]
                 size += len(words) - before
             if size > GATHERED:
                 yield rows()
