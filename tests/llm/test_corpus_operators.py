@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from viralytics.llm.components import connected_components
-from viralytics.llm.decontaminate import find_test_passages, without_test_passages
+from viralytics.llm.decontaminate import find_test_passages, hit_words, without_test_passages
 from viralytics.llm.inner_products import top_inner_products
 from viralytics.llm.language_id import identify_languages, learn_dictionaries
 from viralytics.llm.licenses import full_texts, scan_licenses
@@ -168,16 +168,32 @@ def test_boilerplate_on_few_of_the_pages_goes(spark):
     assert [rows[i] for i in range(300)] == own[:9] + texts[9:]
 
 
-def test_near_copies_of_a_page_keep_their_lines(spark):
+def test_one_of_near_copies_keeps_what_they_share(spark):
     rng = random.Random(5)
     article = [" ".join(words(rng, 12)) for _ in range(10)]
     copies = ["\n".join([*article[: i % 10], f"changed {i}", *article[i % 10 + 1 :]]) for i in range(60)]
-    dated = ["\n".join([*article[:4], f"read {i} times", *article[4:]]) for i in range(60)]
-    others = ["Home\nNews\nImprint\n" + "\n".join(" ".join(words(rng, 12)) for _ in range(5)) for _ in range(60)]
-    for near in (copies, dated):
-        rows = {r["doc_id"]: r["text"] for r in drop_boilerplate(documents(spark, near + others)).collect()}
-        assert [rows[i] for i in range(60)] == near
-        assert [rows[60 + i] for i in range(60)] == [t.removeprefix("Home\nNews\nImprint\n") for t in others]
+    menu = "Home\nNews\nImprint\n"
+    others = [menu + "\n".join(" ".join(words(rng, 12)) for _ in range(5)) for _ in range(60)]
+    rows = {r["doc_id"]: r["text"] for r in drop_boilerplate(documents(spark, copies + others)).collect()}
+    assert [rows[60 + i] for i in range(60)] == [t.removeprefix(menu) for t in others]
+    left = [line for i in range(60) for line in rows[i].split("\n")]
+    assert sorted(left) == sorted([*article, *[f"changed {i}" for i in range(60)]])
+
+
+def test_thin_pages_lose_their_menu_and_survive(spark):
+    rng = random.Random(6)
+    menu = [f"Menu entry {c}" for c in "abcdefghijkl"]
+    own = [" ".join(words(rng, 4, 5000)) for _ in range(300)]
+    pages = drop_boilerplate(documents(spark, ["\n".join([*menu, line]) for line in own])).drop("dropped_lines")
+    rows = {r["doc_id"]: r["text"].split("\n") for r in one_of_each_group(pages).collect()}
+    assert [rows[i][-1] for i in range(300)] == own
+    assert sorted(line for lines in rows.values() for line in lines[:-1]) == menu
+
+
+def test_code_keeps_its_brackets_and_keywords(spark):
+    texts = [f"open({i}) {{\n  do\n    run{i}()\n  done\n  do\n    stop{i}()\n  done\n}}\n---" for i in range(300)]
+    rows = {r["doc_id"]: r["text"] for r in drop_boilerplate(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(300)] == texts
 
 
 def test_test_passages_are_found_with_offsets(spark):
@@ -191,6 +207,36 @@ def test_test_passages_are_found_with_offsets(spark):
     assert sorted(r["doc_id"] for r in without_test_passages(documents(spark, texts), tests).collect()) == [1, 3, 4]
 
 
+def test_test_passages_match_brute_force_in_parts_of_few_words(spark):
+    rng = random.Random(8)
+    items = [" ".join(words(rng, rng.randrange(1, 60), 90)) for _ in range(40)] + [None, "!"]
+    texts = []
+    for _ in range(80):
+        text = words(rng, 30, 90)
+        for item in rng.choices(items[:40], k=2):
+            text += item.split()[rng.randrange(4) :][: rng.randrange(8, 30)] + words(rng, 5, 90)
+        texts.append(" ".join(text))
+
+    def windows(item):
+        w = (item or "").replace("!", "").split()
+        return {tuple(w[i : i + 10]) for i in range(max(1, len(w) - 9))} if w else set()
+
+    expected = []
+    for text in texts:
+        w, hit, found = text.split(), set(), set()
+        for number, item in enumerate(items):
+            for window in windows(item):
+                places = [i for i in range(len(w) - len(window) + 1) if tuple(w[i : i + len(window)]) == window]
+                hit |= {i + k for i in places for k in range(len(window))}
+                found |= {str(number)} if places else set()
+        expected.append((len(w), len(hit), sorted(found)))
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    for limits in ({}, {"most_words": 25}, {"part_chars": 1500, "most_words": 12}):
+        rows = find_test_passages(documents(spark, texts), tests, **limits).withColumn("n_hit", hit_words())
+        found = [(r["contamination"]["n_words"], r["n_hit"], r["contamination"]["items"]) for r in rows.orderBy("doc_id").collect()]
+        assert found == expected
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(3)
     docs = documents(spark, [" ".join(words(rng, rng.randrange(1, 60))) for _ in range(400)] + [None, ""])
