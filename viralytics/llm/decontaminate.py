@@ -11,10 +11,12 @@ original text turn it back into character offsets.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import ahocorasick
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,9 @@ from .columns import free_names
 
 WINDOW_WORDS = 10
 #: Test text held by one automaton.  Larger test sets are scanned in several passes.
-PART_CHARS = 20_000_000
+PART_CHARS = 2_000_000
+#: Different words that one automaton can tell apart, as each of them is one character.
+MOST_WORDS = 1_000_000
 
 # A word is a run of ASCII letters and digits and of anything beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -93,6 +97,34 @@ class WindowFinder:
         return len(words), merged, sorted(found)
 
 
+def finders_of(items: list[tuple[str | None, str | None]], window: int, most_words: int) -> list[WindowFinder]:
+    """Automata that together hold the windows of ``items``, each with at most
+    ``most_words`` different words (or one window, if that has more)."""
+    size = max(most_words, window)
+    groups: list[tuple[list, set[bytes]]] = []
+    for item_id, text in items:
+        words = words_of(text)
+        # Pieces of a long item overlap, so every window lies in one of them.
+        for at in range(0, max(len(words) - window + 1, 1), size - window + 1):
+            piece = words[at : at + size]
+            if not groups or len(groups[-1][1]) + len(set(piece) - groups[-1][1]) > most_words:
+                groups.append(([], set()))
+            groups[-1][0].append((item_id, b" ".join(piece).decode("utf-8", "replace")))
+            groups[-1][1].update(piece)
+    return [WindowFinder(group, window) for group, _ in groups]
+
+
+_KEPT: dict[str, list[WindowFinder]] = {}
+
+
+def _kept_finders(name: str, items: Broadcast, window: int, most_words: int) -> list[WindowFinder]:
+    """The automata of the part ``name``, built once in each Python worker."""
+    if name not in _KEPT:
+        _KEPT.clear()
+        _KEPT[name] = finders_of(items.value, window, most_words)
+    return _KEPT[name]
+
+
 def find_test_passages(
     docs: DataFrame,
     tests: DataFrame,
@@ -101,6 +133,7 @@ def find_test_passages(
     item_text_col: str = "text",
     window: int = WINDOW_WORDS,
     part_chars: int = PART_CHARS,
+    most_words: int = MOST_WORDS,
 ) -> DataFrame:
     """Add ``contamination`` to every row of ``docs``: its ``n_words``, the ``hits``
     (runs of words inside an occurring window, as word positions and as character
@@ -113,7 +146,8 @@ def find_test_passages(
 
     One automaton holds at most about ``part_chars`` characters of test text, so a
     task's memory is bounded.  A larger test set is split by hash and the documents
-    are scanned once per part, written between the parts.
+    are scanned once per part, written between the parts.  So is a part with more than
+    ``most_words`` different words, but within the same pass.
     """
     tests = tests.select(F.col(item_id_col).cast("string").alias("id"), F.col(item_text_col).alias("text"))
     size = tests.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -126,12 +160,18 @@ def find_test_passages(
     for part in range(parts):
         mine = tests.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part)
         items = spark.sparkContext.broadcast([tuple(row) for row in mine.distinct().collect()])
+        name = uuid.uuid4().hex
 
         @F.pandas_udf(_FOUND)
         def scan(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
-            finder = WindowFinder(items.value, window)
+            finders = _kept_finders(name, items, window, most_words)
             for texts, found in batches:
-                rows = [finder.scan(*row) for row in zip(texts, found["hits"], found["items"])]
+                rows = []
+                for text, hits, ids in zip(texts, found["hits"], found["items"]):
+                    n_words = len(words_of(text)) if not finders else 0
+                    for finder in finders:
+                        n_words, hits, ids = finder.scan(text, hits, ids)
+                    rows.append((n_words, hits, ids))
                 yield pd.DataFrame(rows, columns=["n_words", "hits", "items"])
 
         if part:
