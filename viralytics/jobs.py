@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import (
+    audience,
     authors,
+    circles,
     controversy,
     deletions,
     distribution,
@@ -24,11 +26,15 @@ from .operators import (
     overlap,
     features,
     models,
+    moments,
     quality,
     sampling,
+    score_norms,
     sentiment,
     snapshots,
+    survival,
     threads,
+    timing,
     trends,
     virality,
     vocabulary,
@@ -402,6 +408,55 @@ def author_retention_cohorts_job(spark: SparkSession, data_dir: str) -> DataFram
     return trends.author_retention(read_submissions(spark, data_dir), read_comments(spark, data_dir))
 
 
+def community_score_norms_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usual and outstanding scores per community and dump month, from stored monthly summaries."""
+    table = _table_path(spark, data_dir, "community_score_sketches")
+    return score_norms.community_score_norms(score_norms.add_new_months(spark, _clean(spark, data_dir), table))
+
+
+def community_audience_kept_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors active in each community per month, and how many of them were there the month before."""
+    return audience.community_audience_kept(
+        audience.active_authors(read_submissions(spark, data_dir), read_comments(spark, data_dir))
+    )
+
+
+def _reply_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    return influence.reply_network(
+        read_comment_parents(spark, data_dir), read_comments(spark, data_dir), read_submissions(spark, data_dir)
+    )
+
+
+def author_reply_circles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Circles of authors who mostly answer each other."""
+    return circles.author_reply_circles(_reply_network(spark, data_dir))
+
+
+def author_reply_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of an author's conversation partners also talk with each other."""
+    return circles.author_reply_clustering(_reply_network(spark, data_dir))
+
+
+def discussion_survival_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long discussions of viral and of average posts last."""
+    return survival.discussion_survival(_clean(spark, data_dir), read_comments(spark, data_dir))
+
+
+def post_score_at_comment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and size of the discussion that a post had when each comment was written."""
+    return moments.post_score_at_comment(read_comments(spark, data_dir), read_submissions(spark, data_dir))
+
+
+def community_level_shifts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of steady posting volume per community."""
+    return timing.community_level_shifts(read_submissions(spark, data_dir))
+
+
+def posting_hour_effect_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether posts of the same communities and kinds do better at some hours."""
+    return timing.posting_hour_effect(_clean(spark, data_dir))
+
+
 # --- features and models ---------------------------------------------------------------
 
 def _model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
