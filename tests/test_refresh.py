@@ -5,6 +5,7 @@ import math
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from viralytics.operators import virality
@@ -73,3 +74,24 @@ def test_second_refresh_with_nothing_new_changes_nothing(spark):
     first = refresh.incremental_monthly_refresh(spark, posts, comments, state).count()
     second = refresh.incremental_monthly_refresh(spark, posts, comments, state).count()
     assert first == second
+
+
+def test_reports_lost_to_a_failure_are_made_up_for(spark, monkeypatch):
+    data = os.path.join(DATA_ROOT, "sf0.001")
+    posts, comments = read_submissions(spark, data), read_comments(spark, data)
+    month = (F.col("yyyy") == 2023) & (F.col("mm") == 7)
+    state = os.path.join(tempfile.mkdtemp(prefix="refresh-test-"), "state")
+    write_reports = refresh.MonthlyRefresh.write_reports
+
+    def fail(self):
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(refresh.MonthlyRefresh, "write_reports", fail)
+    with pytest.raises(OSError):
+        refresh.incremental_monthly_refresh(spark, posts.where(month), comments.where(month), state)
+    assert not os.path.exists(os.path.join(state, "reports"))
+    monkeypatch.setattr(refresh.MonthlyRefresh, "write_reports", write_reports)
+    refresh.incremental_monthly_refresh(spark, posts.where(month), comments.where(month), state)
+    hours = spark.read.option("header", True).csv(os.path.join(state, "reports", "viral_rate_by_hour"))
+    good = clean_posts(ingest.read_good(spark, os.path.join(state, "ingested_submissions"), "submissions"))
+    assert hours.agg(F.sum("total_posts")).first()[0] == good.count() > 0

@@ -40,7 +40,7 @@ from .operators import (
     vocabulary,
 )
 from .operators.clean import clean_posts
-from .plans import modeling, refresh, reports, scoring
+from .plans import modeling, recommend, refresh, reports, scoring
 from .sources import ingest
 from .sources.schemas import SCHEMAS
 from .streaming import jobs as streaming
@@ -457,6 +457,15 @@ def posting_hour_effect_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.posting_hour_effect(_clean(spark, data_dir))
 
 
+def recommend_communities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities that each author may like next; how often such suggestions came true in the
+    latest month is written as a report."""
+    active = audience.active_authors(read_submissions(spark, data_dir), read_comments(spark, data_dir))
+    active = written(active.distinct(), "active-authors")
+    published(recommend.suggestions_come_true(active), _report_path(spark, "suggested_communities_come_true"))
+    return recommend.recommend_communities(active)
+
+
 # --- features and models ---------------------------------------------------------------
 
 def _model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -594,6 +603,12 @@ def stream_viral_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming.viral_alerts(spark, _stream(spark, data_dir, "submissions"), table, ckpt)
 
 
+def stream_comment_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts in which discussions flare up."""
+    table, ckpt = _stream_paths(spark, data_dir, "comment_bursts")
+    return streaming.comment_bursts(spark, _stream(spark, data_dir, "comments"), table, ckpt)
+
+
 # --- report suite, scoring and refresh ---------------------------------------------------
 
 def run_report_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,9 @@ from ..sources import ingest
 from ..sources.sinks import published, write_partitioned
 from .reports import REPORT_COLUMNS, as_csv, report_builders
 
+#: Step of a month whose posts all reports include.
+REPORTED = "reports"
+
 LOG_SCHEMA = StructType([
     StructField("yyyy", IntegerType()),
     StructField("mm", IntegerType()),
@@ -185,21 +188,24 @@ class MonthlyRefresh:
         }
 
     def run(self) -> DataFrame:
-        """Process every source month with unfinished steps, then rebuild the
-        derived reports if anything changed; return the log."""
+        """Process every source month with unfinished steps, then rebuild the reports if they
+        lack a month; return the log.
+
+        That the reports hold a month is logged as a step of that month, so a run that failed
+        while writing them is made up for by the next one.
+        """
         done = self._done()
-        changed = False
-        for year, month in self.source_months():
+        months = self.source_months()
+        for year, month in months:
             for step in MONTH_STEPS:
-                if (year, month, step) in done:
-                    continue
-                rows = self.run_step(step, year, month)
-                self._mark(year, month, step, rows)
-                changed = True
-        if changed or not path_exists(self.spark, self.path("reports")):
-            if path_exists(self.spark, self.path("partials")):
-                for name, rows in self.write_reports().items():
-                    self._mark(0, 0, f"report:{name}", rows)
+                if (year, month, step) not in done:
+                    self._mark(year, month, step, self.run_step(step, year, month))
+        missing = [(year, month) for year, month in months if (year, month, REPORTED) not in done]
+        if missing:
+            for name, rows in self.write_reports().items():
+                self._mark(0, 0, f"report:{name}", rows)
+            for year, month in missing:
+                self._mark(year, month, REPORTED, 0)
         return self.log()
 
 

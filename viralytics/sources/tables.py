@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import path_exists
+from ..session import is_file, path_exists
 from .schemas import SCHEMAS
 
 
@@ -63,6 +63,6 @@ def stream_location(spark: SparkSession, root: str, name: str) -> tuple[str, str
     table's own folder, or ``root`` filtered to ``<name>.parquet`` when the table
     is a single file."""
     direct = os.path.join(root, f"{name}.parquet")
-    if os.path.isfile(direct):
+    if is_file(spark, direct):
         return root, f"{name}.parquet"
     return table_path(spark, root, name), None

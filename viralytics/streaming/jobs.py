@@ -13,13 +13,18 @@ the RocksDB state store provider on large inputs (set by :func:`state_conf`).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import post_id, viral_flag
+from ..operators import bursts
 from ..operators.snapshots import current_by_key, current_snapshots, upsert_by_key, upsert_latest
 from ..session import path_exists
 
+#: Folders over which a stream's stored rows are spread by post.
+SHELVES = 64
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -61,7 +66,9 @@ def comment_snapshots(spark: SparkSession, comments: DataFrame, table: str, chec
         upsert_latest(spark, table, batch, "comments", delta=f"b-{batch_id:012d}")
 
     _run(comments, checkpoint, sink, mode="append", once=once)
-    return current_snapshots(spark, table, "comments") if path_exists(spark, table) else None
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], comments.schema)
+    return current_snapshots(spark, table, "comments")
 
 
 def post_comment_counts(spark: SparkSession, comments: DataFrame, table: str, checkpoint: str,
@@ -135,3 +142,36 @@ def viral_alerts(spark: SparkSession, posts: DataFrame, table: str, checkpoint:
     _run(alerts, checkpoint, sink, once=once)
     return current_by_key(spark, table, ["id"]).select("id", "community", "created_utc", "first_viral_seen")
 
+
+def comment_bursts(spark: SparkSession, comments: DataFrame, table: str, checkpoint: str,
+                   gap: int = bursts.GAP_SECONDS, min_comments: int = bursts.MIN_COMMENTS, once: bool = False) -> DataFrame:
+    """Bursts of comments per post, kept in ``table``.
+
+    ``seen/`` keeps the comments' times, in folders by a hash of the post; ``bursts/`` gets,
+    for every post of a batch, all its bursts anew, and the latest row of a post counts.  A
+    late comment may thus join two bursts, whatever its age, and only the folders of posts
+    in the batch are read.
+    """
+    seen, found = os.path.join(table, "seen"), os.path.join(table, "bursts")
+    rows = comments.where(F.col("link_id").isNotNull() & F.col("id").isNotNull()).select(
+        post_id("link_id").alias("post_id"), "id", "created_utc"
+    )
+    shelf = F.pmod(F.xxhash64("post_id"), F.lit(SHELVES)).cast("int")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = batch.distinct().withColumn("shelf", shelf)
+        new.write.mode("overwrite").partitionBy("shelf").parquet(os.path.join(seen, f"batch={batch_id}"))
+        new = spark.read.parquet(os.path.join(seen, f"batch={batch_id}"))
+        touched = [row["shelf"] for row in new.select("shelf").distinct().collect()]  # SHELVES at most
+        stored = spark.read.parquet(seen).where(F.col("shelf").isin(touched)).select("post_id", "id", "created_utc").distinct()
+        posts = new.select("post_id").distinct()
+        now = bursts.comment_bursts(stored.join(posts, "post_id", "left_semi"), gap, min_comments)
+        listed = now.groupBy("post_id").agg(
+            F.collect_list(F.struct("burst_start_utc", "burst_end_utc", "comments")).alias("bursts")
+        )
+        upsert_by_key(found, posts.join(listed, "post_id", "left"), batch_id)
+
+    _run(rows, checkpoint, sink, mode="append", once=once)
+    if not path_exists(spark, found):
+        return spark.createDataFrame([], "post_id string, burst_start_utc bigint, burst_end_utc bigint, comments bigint")
+    return current_by_key(spark, found, ["post_id"]).select("post_id", F.inline("bursts"))
