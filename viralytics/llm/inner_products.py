@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import scratch_path, written
+
 #: Queries searched at once; a larger set goes block by block.
 QUERY_BLOCK = 8192
 #: Longest vectors, from which each query gets its first bar.
@@ -142,9 +144,12 @@ def top_inner_products(
     head = rows.orderBy(F.desc("norm"), "id").limit(HEAD_ROWS).select("id", "vector").collect()
     head_ids, head_vectors = np.array([r["id"] for r in head]), as_matrix([r["vector"] for r in head], width)
 
-    ranged = rows.repartitionByRange(F.desc("norm")).sortWithinPartitions(F.desc("norm"))
+    ranged = written(
+        rows.repartitionByRange(F.desc("norm")).sortWithinPartitions(F.desc("norm")).select("id", "vector"), "vectors-by-length"
+    )
     blocks = -(-n_queries // query_block)
-    found = []
+    columns = "query_id bigint, vec_id bigint, score bigint"
+    hits = scratch_path(spark, "inner-products")
     for number in range(blocks):
         block = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == number).select("id", "vector").collect()
         if not block:
@@ -163,15 +168,13 @@ def top_inner_products(
                 best.add(batch["id"].to_numpy(), as_matrix(batch["vector"].to_list(), asked_vectors.shape[1]))
             yield pd.DataFrame({"query_id": ids[best.found[0]], "vec_id": best.found[1], "score": best.found[2]})
 
-        found.append(
-            ranged.select("id", "vector").mapInPandas(search, "query_id bigint, vec_id bigint, score bigint")
-        )
-    hits = found[0]
-    for more in found[1:]:
-        hits = hits.unionAll(more)
+        # Each block is finished before the next, so neither the plan nor what is sent to the
+        # tasks grows with the number of queries.
+        ranged.mapInPandas(search, columns).write.mode("append").parquet(hits)
+        sent.destroy()
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        hits.groupBy("query_id", "vec_id")
+        spark.read.schema(columns).parquet(hits).groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= k)
