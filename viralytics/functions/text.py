@@ -35,6 +35,13 @@ def _letters(piece: Column) -> Column:
     return F.regexp_replace(F.lower(piece), r"[^\p{L}]", "")
 
 
+def letter_words(text: str | Column) -> Column:
+    """Pieces of ``text`` between runs of Unicode white space, lower-cased and reduced to
+    their letters; pieces without letters are empty strings."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.transform(F.split(c, "(?U)\\s+"), _letters)
+
+
 def sentiment_tokens(text: str | Column, negators: Sequence[str] = NEGATORS) -> Column:
     """Tokens of the sentiment model, with negation marking.
 

@@ -21,6 +21,7 @@ from .operators import (
     controversy,
     deletions,
     distribution,
+    drift,
     influence,
     lifetime,
     overlap,
@@ -279,16 +280,16 @@ def distinctive_viral_words_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 # --- sentiment -----------------------------------------------------------------------
 
-def _sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentiment model, trained into a table of its own that no later run replaces."""
-    return written(sentiment.train_sentiment_model(read_sentiment_examples(spark, data_dir)), "sentiment-model")
+def train_sentiment_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the sentiment model, save it for the jobs that label texts, and return it."""
+    model = sentiment.train_sentiment_model(read_sentiment_examples(spark, data_dir))
+    return sentiment.save_model(model, _table_path(spark, data_dir, "sentiment_model"))
 
 
-def train_sentiment_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the sentiment model, save it in place of an earlier one, and return it."""
-    model = _sentiment_model(spark, data_dir)
-    model.write.mode("overwrite").parquet(_table_path(spark, data_dir, "sentiment_model"))
-    return model
+def _sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model saved last; trained first if there is none yet."""
+    saved = sentiment.saved_model(spark, _table_path(spark, data_dir, "sentiment_model"))
+    return train_sentiment_model_job(spark, data_dir) if saved is None else saved
 
 
 def title_sentiment_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,6 +467,16 @@ def recommend_communities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend_communities(active)
 
 
+def divisive_comment_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that occur more, or less, often in controversial comments."""
+    return controversy.divisive_comment_words(read_comments(spark, data_dir), read_stop_words(spark, data_dir))
+
+
+def feature_drift_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the viral models has moved in every dump month."""
+    return drift.feature_drift_by_month(read_submissions(spark, data_dir))
+
+
 # --- features and models ---------------------------------------------------------------
 
 def _model_dir(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -76,14 +76,14 @@ def top_authors_by_posts(history: DataFrame, k: int = 20) -> DataFrame:
 def distinct_authors_approx(clean: DataFrame, buckets=ACTIVITY_BUCKETS, lg_k: int = 14) -> DataFrame:
     """Approximate distinct authors per activity bucket and overall.
 
-    Uses mergeable HLL sketches (``hll_sketch_agg``): small cardinalities are
-    kept as exact coupon lists, large ones within about 1 % relative error at
-    ``lg_k = 14``.  The overall row is a sketch over the clean rows directly
-    (partial sketches per task, merged once), so it needs no shuffle by author.
+    Buckets depend on each author's posts, which have to be counted anyway, so their authors
+    are counted exactly.  The overall row is a sketch over the clean rows directly (partial
+    sketches per task, merged once), within about 1 % at ``lg_k = 14``, and needs no shuffle
+    by author.
     """
     per_author = clean.groupBy("author").agg(F.count(F.lit(1)).alias("post_count"))
     by_bucket = per_author.groupBy(bucketize("post_count", buckets).alias("activity_bucket")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("author", lg_k)).alias("approx_authors")
+        F.count("author").alias("approx_authors")
     )
     overall = clean.where(F.col("author").isNotNull()).agg(
         F.lit("all").alias("activity_bucket"),

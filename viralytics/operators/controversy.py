@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import count_true, mean_half_up, post_id
+from ..functions.columns import DELETED, REMOVED, count_true, mean_half_up, post_id
+from ..functions.text import letter_words
 from .clean import rated_comments, usable_comments
 from .sentiment import POSITIVE, label_texts
 from ..session import spread
@@ -128,3 +129,26 @@ def controversy_label_agreement(spread: DataFrame, rates: DataFrame) -> DataFram
         .agg(F.count(F.lit(1)).alias("posts"))
     )
 
+
+def divisive_comment_words(comments: DataFrame, stop_words: DataFrame, min_comments: int = 5) -> DataFrame:
+    """Words found more, or less, often in comments the site marked controversial.
+
+    ``log_odds`` compares the odds of a comment being controversial with and without the
+    word, half a comment added to each count, and ``z`` is its size in standard errors.
+    """
+    usable = comments.where(
+        (F.col("author") != DELETED) & ~F.col("body").isin(DELETED, REMOVED) & F.col("controversiality").isNotNull()
+    ).select((F.col("controversiality") == 1).cast("int").alias("marked"), "body")
+    counted = usable.select("marked", F.explode(F.array_distinct(letter_words("body"))).alias("word"))
+    words = counted.groupBy("word").agg(
+        F.count(F.lit(1)).alias("comments"), F.sum("marked").alias("controversial_comments")
+    ).where((F.col("comments") >= min_comments) & (F.col("word") != ""))
+    # Stop words are left out once per word, not once per comment.
+    stops = stop_words.select(F.explode(letter_words("word")).alias("word")).distinct()
+    total = usable.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("marked"), F.lit(0)).alias("n_marked"))  # one row
+    a, b = F.col("controversial_comments") + 0.5, F.col("comments") - F.col("controversial_comments") + 0.5
+    c, d = F.col("n_marked") + 1 - a, F.col("n") - F.col("n_marked") + 1 - b
+    return words.join(stops, "word", "left_anti").crossJoin(F.broadcast(total)).select(
+        "word", "comments", "controversial_comments", F.ln(a * d / (b * c)).alias("log_odds"),
+        (F.ln(a * d / (b * c)) / F.sqrt(1 / a + 1 / b + 1 / c + 1 / d)).alias("z"),
+    )

@@ -7,12 +7,18 @@ model's size allows) and sums per text with map-side combined aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import count_true, mean_half_up, ratio_half_up, viral_flag
 from ..functions.text import sentiment_tokens
+from ..session import path_exists
 
+#: Partition column of saved models: when each was saved.
+SAVED = "saved"
 POSITIVE = "positive"
 NEGATIVE = "negative"
 
@@ -41,6 +47,22 @@ def train_sentiment_model(examples: DataFrame) -> DataFrame:
     return tokens.unionByName(priors)
 
 
+def save_model(model: DataFrame, folder: str) -> DataFrame:
+    """Save ``model`` beside the earlier ones in ``folder``, which running jobs may still read."""
+    path = os.path.join(folder, f"{SAVED}={time.time_ns()}")
+    model.write.parquet(path)
+    return model.sparkSession.read.schema(model.schema).parquet(path)
+
+
+def saved_model(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The model saved last in ``folder``, or None."""
+    if not path_exists(spark, folder):
+        return None
+    models = spark.read.parquet(folder)
+    latest = models.agg(F.max(SAVED)).first()[0]
+    return models.where(F.col(SAVED) == latest).drop(SAVED)
+
+
 def _model_stats(model: DataFrame) -> DataFrame:
     """One row: class priors (log), log denominators ``P+V`` and ``N+V``."""
     words = model.where(F.col("token").isNotNull())
