@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 #: Bytes of normalised text in one language's dictionary.
 DICTIONARY_BYTES = 96 * 1024
-#: Labelled rows read for one dictionary, and the characters used of each.
+#: Labelled rows read for one dictionary; all of them have an equal share in it.
 SAMPLE_ROWS = 200
-SAMPLE_CHARS = 2000
 #: Texts are encoded in blocks of this size, so that the dictionary counts in each.
 BLOCK_BYTES = 8 * 1024
 #: A guess is accepted when the runner-up needs at least this share more bytes.
@@ -48,8 +47,8 @@ def learn_dictionaries(
     """Dictionary content per language of ``labelled``, the most frequent language first.
 
     It is fitted on at most ``rows`` texts per language, those with the smallest
-    hash, and uses ``SAMPLE_CHARS`` characters of each.  Rows without text or
-    language are left out.  The different texts are first thinned by hash to a few times
+    hash, and takes a piece from a place in each that depends on the hash, too.  Rows
+    without text or language are left out.  The different texts are first thinned by hash to a few times
     that number, so no task ranks a whole language.
     """
     labelled = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
@@ -64,16 +63,19 @@ def learn_dictionaries(
         F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], min(1.0, 4.0 * rows / row["texts"]))]),
         F.col("lang"),
     )
+    piece = max(dictionary_bytes // rows, 1)
+    start = 1 + F.pmod(F.shiftright(order, 20), F.greatest(F.length("text") - piece + 1, F.lit(1)))
     thinned = labelled.where(F.pmod(order, F.lit(1_000_000)) < share * 1_000_000).select(
-        "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), order.alias("order")
+        "lang", F.col("text").substr(start.cast("int"), F.lit(piece)).alias("text"), order.alias("order")
     )
     ranked = thinned.dropDuplicates(["lang", "order"]).withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy("order"))
     )
     samples: dict[str, list[bytes]] = {lang: [] for lang in sorted(counts, key=lambda lang: (-counts[lang], lang))}
     for row in ranked.where(F.col("rank") <= rows).orderBy("lang", "rank").collect():
-        samples[row["lang"]].append(normalised(row["text"]))
-    return {lang: b" ".join(texts)[:dictionary_bytes] for lang, texts in samples.items()}
+        # Letters beyond ASCII take several bytes each.
+        samples[row["lang"]].append(normalised(row["text"])[:piece])
+    return {lang: b" ".join(texts) for lang, texts in samples.items()}
 
 
 def _encoders(dictionaries: dict[str, bytes], level: int) -> list[zstandard.ZstdCompressor]:
