@@ -59,6 +59,26 @@ def test_replayed_batch_replaces_itself(spark):
     assert snapshots.current_by_key(spark, table, ["key"]).collect() == [Row(key="k", value=5)]
 
 
+def test_many_upserts_are_merged_and_lose_nothing(spark):
+    table = scratch_path(spark, "test-merge")
+    for seen in range(20):
+        current = snapshots.upsert_latest(
+            spark, table, posts(spark, post(1, 1685700000 + seen, score=seen), post(seen, 1685600001)), "submissions"
+        )
+    assert len(current.inputFiles()) <= (snapshots.MOST_DELTAS + 1) * spark.sparkContext.defaultParallelism
+    assert len({os.path.dirname(name) for name in current.inputFiles()}) <= snapshots.MOST_DELTAS
+    assert {r["id"]: r["score"] for r in current.collect()} == {f"p{i}": 1 for i in range(20)} | {"p1": 19}
+
+
+def test_batch_replayed_after_a_merge_changes_nothing(spark):
+    table = scratch_path(spark, "test-replay")
+    for batch in [*range(snapshots.MOST_DELTAS + 1), snapshots.MOST_DELTAS]:
+        rows = spark.createDataFrame([("k", batch), (f"k{batch}", batch)], "key string, value int")
+        snapshots.upsert_by_key(table, rows, batch, ["key"])
+    found = dict(map(tuple, snapshots.current_by_key(spark, table, ["key"]).collect()))
+    assert found == {"k": snapshots.MOST_DELTAS} | {f"k{i}": i for i in range(snapshots.MOST_DELTAS + 1)}
+
+
 def test_ingesting_a_month_again_replaces_good_and_bad_rows(spark):
     table = scratch_path(spark, "test-ingest")
     bad = post(3, 1685700000, score=None, created_utc=None)

@@ -89,6 +89,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, on any file system Spark reads."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

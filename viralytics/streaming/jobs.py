@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import post_id, viral_flag
 from ..operators import bursts
 from ..operators.snapshots import current_by_key, current_snapshots, upsert_by_key, upsert_latest
-from ..session import path_exists
+from ..session import path_exists, subfolders
 
 #: Folders over which a stream's stored rows are spread by post.
 SHELVES = 64
@@ -71,27 +71,50 @@ def comment_snapshots(spark: SparkSession, comments: DataFrame, table: str, chec
     return current_snapshots(spark, table, "comments")
 
 
-def post_comment_counts(spark: SparkSession, comments: DataFrame, table: str, checkpoint: str,
-                        once: bool = False) -> DataFrame:
-    """Distinct comments and latest comment time per post.
+def _keep_per_post(comments: DataFrame, table: str, checkpoint: str, result, once: bool) -> str:
+    """Run a stream that keeps ``result`` of all comments of a post up to date; return its table.
 
-    ``table`` keeps one row per comment and batch, so repeats in later batches neither
-    count twice nor hide a later time; the counts are an aggregate over it.
+    ``seen/`` keeps the comments' times, in folders by a hash of the post, and only the
+    folders of posts in a batch are read again.  ``posts/`` gets a new row for each of
+    these posts, and the latest row of a post counts.
     """
-    seen = comments.where(F.col("link_id").isNotNull() & F.col("id").isNotNull()).select(
+    seen, found = os.path.join(table, "seen"), os.path.join(table, "posts")
+    rows = comments.where(F.col("link_id").isNotNull() & F.col("id").isNotNull()).select(
         post_id("link_id").alias("post_id"), "id", "created_utc"
     )
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("post_id", "id").agg(F.max("created_utc").alias("created_utc"))
+    shelf = F.pmod(F.xxhash64("post_id"), F.lit(SHELVES)).cast("int")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(table, newest(batch), batch_id)
+        spark = batch.sparkSession
+        path = os.path.join(seen, f"batch={batch_id}")
+        batch.distinct().withColumn("shelf", shelf).write.mode("overwrite").partitionBy("shelf").parquet(path)
+        if not subfolders(spark, path):
+            return
+        touched = [int(name.split("=")[1]) for name in subfolders(spark, path)]
+        posts = spark.read.parquet(path).select("post_id").distinct()
+        stored = spark.read.parquet(seen).where(F.col("shelf").isin(touched)).select("post_id", "id", "created_utc").distinct()
+        now = result(stored.join(posts, "post_id", "left_semi"))
+        upsert_by_key(found, posts.join(now, "post_id", "left"), batch_id, ["post_id"])
+
+    _run(rows, checkpoint, sink, mode="append", once=once)
+    return found
 
-    _run(seen, checkpoint, sink, mode="append", once=once)
-    return newest(spark.read.parquet(table)).groupBy("post_id").agg(
-        F.count(F.lit(1)).alias("comments"), F.max("created_utc").alias("last_comment_utc")
-    )
+
+def post_comment_counts(spark: SparkSession, comments: DataFrame, table: str, checkpoint: str,
+                        once: bool = False) -> DataFrame:
+    """Distinct comments and latest comment time per post, kept in ``table``.
+
+    Every batch counts the posts it touches anew from the comments seen so far, so repeats in
+    later batches neither count twice nor hide a later time.
+    """
+
+    def counts(rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy("post_id", "id").agg(F.max("created_utc").alias("created_utc"))
+        return newest.groupBy("post_id").agg(F.count(F.lit(1)).alias("comments"), F.max("created_utc").alias("last_comment_utc"))
+
+    found = _keep_per_post(comments, table, checkpoint, counts, once)
+    columns = "post_id string, comments bigint, last_comment_utc bigint"
+    return current_by_key(spark, found, ["post_id"]) if path_exists(spark, found) else spark.createDataFrame([], columns)
 
 
 def hourly_activity(spark: SparkSession, posts: DataFrame, comments: DataFrame, table: str, checkpoint: str,
@@ -108,7 +131,7 @@ def hourly_activity(spark: SparkSession, posts: DataFrame, comments: DataFrame,
     counts = events.groupBy(hour, "kind").agg(F.count(F.lit(1)).alias("events"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(table, batch, batch_id)
+        upsert_by_key(table, batch, batch_id, ["window_start", "kind"])
 
     _run(counts, checkpoint, sink, once=once)
     return current_by_key(spark, table, ["window_start", "kind"]).select("window_start", "kind", "events")
@@ -137,7 +160,7 @@ def viral_alerts(spark: SparkSession, posts: DataFrame, table: str, checkpoint:
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(table, batch, batch_id)
+        upsert_by_key(table, batch, batch_id, ["id"])
 
     _run(alerts, checkpoint, sink, once=once)
     return current_by_key(spark, table, ["id"]).select("id", "community", "created_utc", "first_viral_seen")
@@ -147,31 +170,16 @@ def comment_bursts(spark: SparkSession, comments: DataFrame, table: str, checkpo
                    gap: int = bursts.GAP_SECONDS, min_comments: int = bursts.MIN_COMMENTS, once: bool = False) -> DataFrame:
     """Bursts of comments per post, kept in ``table``.
 
-    ``seen/`` keeps the comments' times, in folders by a hash of the post; ``bursts/`` gets,
-    for every post of a batch, all its bursts anew, and the latest row of a post counts.  A
-    late comment may thus join two bursts, whatever its age, and only the folders of posts
-    in the batch are read.
+    For every post of a batch, all its bursts are found anew.  A late comment may thus join
+    two bursts, whatever its age.
     """
-    seen, found = os.path.join(table, "seen"), os.path.join(table, "bursts")
-    rows = comments.where(F.col("link_id").isNotNull() & F.col("id").isNotNull()).select(
-        post_id("link_id").alias("post_id"), "id", "created_utc"
-    )
-    shelf = F.pmod(F.xxhash64("post_id"), F.lit(SHELVES)).cast("int")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct().withColumn("shelf", shelf)
-        new.write.mode("overwrite").partitionBy("shelf").parquet(os.path.join(seen, f"batch={batch_id}"))
-        new = spark.read.parquet(os.path.join(seen, f"batch={batch_id}"))
-        touched = [row["shelf"] for row in new.select("shelf").distinct().collect()]  # SHELVES at most
-        stored = spark.read.parquet(seen).where(F.col("shelf").isin(touched)).select("post_id", "id", "created_utc").distinct()
-        posts = new.select("post_id").distinct()
-        now = bursts.comment_bursts(stored.join(posts, "post_id", "left_semi"), gap, min_comments)
-        listed = now.groupBy("post_id").agg(
+    def listed(rows: DataFrame) -> DataFrame:
+        return bursts.comment_bursts(rows, gap, min_comments).groupBy("post_id").agg(
             F.collect_list(F.struct("burst_start_utc", "burst_end_utc", "comments")).alias("bursts")
         )
-        upsert_by_key(found, posts.join(listed, "post_id", "left"), batch_id)
 
-    _run(rows, checkpoint, sink, mode="append", once=once)
+    found = _keep_per_post(comments, table, checkpoint, listed, once)
     if not path_exists(spark, found):
         return spark.createDataFrame([], "post_id string, burst_start_utc bigint, burst_end_utc bigint, comments bigint")
     return current_by_key(spark, found, ["post_id"]).select("post_id", F.inline("bursts"))
