@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from viralytics.operators.circles import author_reply_circles, author_reply_clustering
+from viralytics.operators.rings import co_commenting_rings
 from viralytics.operators.timing import level_periods
 from viralytics.plans.recommend import recommend_communities, suggestions_come_true
 from viralytics.sources.schemas import SCHEMAS
@@ -100,3 +101,31 @@ def test_streams_from_a_uri_after_a_restart_give_the_same_bursts(spark, tmp_path
             found = streaming.comment_bursts(spark, stream, f"{root}/{name}/table", f"{root}/{name}/checkpoint")
         runs[name] = sorted(map(tuple, found.collect()))
     assert runs["whole"] == runs["pieces"] != []
+
+
+def test_rings_match_brute_force(spark):
+    pick = random.Random(3)
+    rows = [(f"t3_{pick.choice([0, 0, 0, 0, *range(1, 25)])}", f"u{pick.randrange(60)}", pick.randrange(9000)) for _ in range(900)]
+    for ring, size in ((0, 4), (1, 3)):
+        for post in range(5):
+            start = pick.randrange(5000)
+            # Each member meets only the next one, so the ring is a chain.
+            rows += [(f"t3_r{ring}-{post}", f"ring{ring}-{i}", start + 290 * i) for i in range(size)]
+    met = {}
+    for post, a, t in rows:
+        for other, b, u in rows:
+            if post == other and a != b and abs(t - u) <= 300:
+                met.setdefault((a, b), set()).add(post)
+    partners = {pair: posts for pair, posts in met.items() if len(posts) >= 3}
+    ring = {a: a for a, _ in partners}
+    for _ in ring:
+        for a, b in partners:
+            ring[a] = ring[b] = min(ring[a], ring[b])
+    expected = {
+        (a, name, sum(r == name for r in ring.values()), sum(x == a for x, _ in partners),
+         len(set().union(*[posts for (x, _), posts in partners.items() if x == a])), len({p for p, x, _ in rows if x == a}))
+        for a, name in ring.items()
+    }
+    found = co_commenting_rings(spark.createDataFrame(rows * 2, "link_id string, author string, created_utc bigint"))
+    assert {tuple(r) for r in found.collect()} == expected
+    assert ("ring0-3", "ring0-0", 4, 1, 5, 5) in expected

@@ -29,6 +29,7 @@ from .operators import (
     models,
     moments,
     quality,
+    rings,
     sampling,
     score_norms,
     sentiment,
@@ -477,6 +478,11 @@ def feature_drift_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.feature_drift_by_month(read_submissions(spark, data_dir))
 
 
+def co_commenting_rings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of authors who repeatedly comment on the same posts within minutes of each other."""
+    return rings.co_commenting_rings(read_comments(spark, data_dir))
+
+
 # --- features and models ---------------------------------------------------------------
 
 def _model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
