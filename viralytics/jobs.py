@@ -42,7 +42,7 @@ from .operators import (
     vocabulary,
 )
 from .operators.clean import clean_posts
-from .plans import modeling, recommend, refresh, reports, scoring
+from .plans import modeling, recommend, refresh, reports, scoring, topics
 from .sources import ingest
 from .sources.schemas import SCHEMAS
 from .streaming import jobs as streaming
@@ -279,6 +279,11 @@ def distinctive_viral_words_job(spark: SparkSession, data_dir: str) -> DataFrame
     return vocabulary.distinctive_viral_words(_title_docs(spark, data_dir), read_stop_words(spark, data_dir))
 
 
+def title_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topics of all titles, with their volume and viral share."""
+    return topics.title_topics(_title_docs(spark, data_dir), read_stop_words(spark, data_dir))
+
+
 # --- sentiment -----------------------------------------------------------------------
 
 def train_sentiment_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
