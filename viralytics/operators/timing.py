@@ -91,7 +91,10 @@ def community_level_shifts(posts: DataFrame, min_days: int = MIN_DAYS) -> DataFr
         found = [(start + first, end + first - 1, int(counts[start:end].sum())) for start, end in level_periods(counts, min_days)]
         return pd.DataFrame(found, columns=["first", "last", "posts"]).assign(community=rows["community"].iloc[0])
 
-    periods = daily.groupBy("community").applyInPandas(cut, "community string, first int, last int, posts bigint")
+    # The counts are small but take long to cut, so they are dealt out to all cores.
+    spark = posts.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    periods = daily.repartition(tasks, "community").groupBy("community").applyInPandas(cut, "community string, first int, last int, posts bigint")
     return periods.select(
         "community",
         F.date_from_unix_date("first").alias("period_start"),

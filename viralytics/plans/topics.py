@@ -15,7 +15,7 @@ from ..session import written
 
 TOPICS = 20
 #: Passes over all titles.
-PASSES = 15
+PASSES = 10
 
 
 def title_topics(docs: DataFrame, stop_words: DataFrame, topics: int = TOPICS, words: int = 10) -> DataFrame:
