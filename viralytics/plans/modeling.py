@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from ..operators import features as feat
 from ..operators import models
-from ..session import path_exists
+from ..session import path_exists, written
 from ..sources.sinks import published
 
 REGRESSION_SCHEMA = StructType([
@@ -27,16 +27,30 @@ IMPORTANCE_SCHEMA = StructType([
 ])
 
 
-def _sizes(train: DataFrame, test: DataFrame) -> tuple[int, int]:
-    return train.count(), test.count()
+#: Feature rows that make up for the cost of a task of their own, and most rows of one task.
+MIN_TASK_ROWS = 2_000
+MAX_TASK_ROWS = 250_000
 
 
-def _persisted_split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    # Every fit reads the narrow feature rows many times, one task per partition: keep them
-    # in memory (spilling to disk), dealt by id over the session's shuffle partitions.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    train, test = (side.repartition(partitions, "id").persist() for side in models.split(rows))
-    return train, test
+def fit_partitions(n_rows: int, cores: int) -> int:
+    """Tasks for one pass over ``n_rows`` feature rows: one per core, but fewer where rows
+    are few, and more where a task would get too many."""
+    return min(n_rows // MIN_TASK_ROWS + 1, max(cores, -(-n_rows // MAX_TASK_ROWS)))
+
+
+def _persisted_split(rows: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
+    """Train and test sides, kept in memory (spilling to disk), and their numbers of rows.
+
+    Fits read the narrow feature rows many times, and most of the time of a fit on few
+    rows is the start of its tasks; so the rows are dealt by id over as many as they need.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    train, test = models.split(written(rows, "feature-rows"))
+    n_train, n_test = train.count(), test.count()
+    train, test = (
+        side.repartition(fit_partitions(n, cores), "id").persist() for side, n in ((train, n_train), (test, n_test))
+    )
+    return train, test, n_train, n_test
 
 
 def importance_table(spark: SparkSession, pairs: list[tuple[str, float]]) -> DataFrame:
@@ -48,8 +62,7 @@ def comment_count_regression(posts: DataFrame, out_dir: str) -> DataFrame:
     """Linear, forest and boosted-tree regressors of comment count, compared on held-out
     posts; writes the comparison and forest importances as CSV and saves the models."""
     spark = posts.sparkSession
-    train, test = _persisted_split(feat.comment_regression_features(posts))
-    n_train, n_test = _sizes(train, test)
+    train, test, n_train, n_test = _persisted_split(feat.comment_regression_features(posts))
     fitted = models.fit_regressions(train, test, feat.REGRESSION_FEATURES)
     rows = [(name, n_train, n_test, rmse, r2) for name, (_, rmse, r2) in fitted.items()]
     for name, (model, _, _) in fitted.items():
@@ -76,11 +89,11 @@ def comment_regression_with_community(posts: DataFrame) -> DataFrame:
     """Regressions with the community added (capped index for trees, indicators for
     the linear model), next to the same models without it."""
     spark = posts.sparkSession
-    train, test = _persisted_split(feat.comment_regression_features(posts))
-    n_train, n_test = _sizes(train, test)
+    train, test, n_train, n_test = _persisted_split(feat.comment_regression_features(posts))
     base = models.fit_regressions(train, test, feat.REGRESSION_FEATURES)
     tr, te = models.with_community(train, test)
-    tr, te = models.attach_capped(tr, te)
+    # Written once: every fit and metric would otherwise index and join again.
+    tr, te = (written(side, "regression-rows") for side in models.attach_capped(tr, te))
     with_c = models.fit_regressions(
         tr, te, feat.REGRESSION_FEATURES, linear_extra=["community_onehot"], tree_extra=["community_top"],
         extra_stages=[models.one_hot_top()],
@@ -101,8 +114,7 @@ def viral_classifier(posts: DataFrame, out_dir: str) -> DataFrame:
     """Class-weighted logistic regression and a forest for viral posts; writes the
     comparison as CSV.  Class weights come from the training side only."""
     spark = posts.sparkSession
-    train, test = _persisted_split(feat.viral_features(posts))
-    n_train, n_test = _sizes(train, test)
+    train, test, n_train, n_test = _persisted_split(feat.viral_features(posts))
     n_viral = test.where(F.col("label") == 1.0).count()
     fitted = models.fit_classifiers(train, test, feat.VIRAL_FEATURES, weighted_lr=True, lr_iter=10)
     rows = [(name, n_train, n_test, n_viral, auc, f1, acc) for name, (_, auc, f1, acc) in fitted.items()]
@@ -118,8 +130,7 @@ def viral_classifier(posts: DataFrame, out_dir: str) -> DataFrame:
 def controversy_classifier(feature_rows: DataFrame, out_dir: str) -> DataFrame:
     """Logistic regression and a forest predicting controversial discussions."""
     spark = feature_rows.sparkSession
-    train, test = _persisted_split(feature_rows)
-    n_train, n_test = _sizes(train, test)
+    train, test, n_train, n_test = _persisted_split(feature_rows)
     n_pos = test.where(F.col("label") == 1.0).count()
     fitted = models.fit_classifiers(train, test, feat.CONTROVERSY_FEATURES, weighted_lr=False, lr_iter=20)
     rows = [(name, n_train, n_test, n_pos, auc, f1, acc) for name, (_, auc, f1, acc) in fitted.items()]
@@ -136,8 +147,7 @@ def compare_with_extra(feature_rows: DataFrame, base_features, extra_features, w
                        lr_iter: int) -> DataFrame:
     """The two classifiers with and without ``extra_features`` on the same split."""
     spark = feature_rows.sparkSession
-    train, test = _persisted_split(feature_rows)
-    n_train, n_test = _sizes(train, test)
+    train, test, n_train, n_test = _persisted_split(feature_rows)
     base = models.fit_classifiers(train, test, base_features, weighted_lr, lr_iter)
     more = models.fit_classifiers(train, test, list(base_features) + list(extra_features), weighted_lr, lr_iter)
     rows = [(name, n_train, n_test, more[name][1], base[name][1], more[name][2], more[name][3]) for name in base]
