@@ -12,12 +12,13 @@ State lives under one folder:
 * ``reports/<name>/`` every report of the suite and the heatmap, one CSV each;
 * ``log/`` one row per finished (month, step).
 
-A month runs its steps in order and appends a log row after each step has
+The steps run in order, each once for all months that still need it: usually the
+one new month, or years of dumps at first.  A log row per month follows when a step has
 committed its output.  Every step is idempotent (dynamic partition overwrite
-of the month's folders, an upsert that keeps the newest snapshot), so a run
-that dies between a write and its log row simply repeats that step; steps
+of the months' folders, an upsert that keeps the newest snapshot), so a run
+that dies between a write and its log rows simply repeats that step; steps
 already logged are skipped, which is how a failed refresh resumes.  Only the
-new month's rows are read for the per-month steps; the reports read the partials
+new months' rows are read for these steps; the reports read the partials
 and the narrow clean posts, never a text.
 """
 
@@ -25,6 +26,8 @@ from __future__ import annotations
 
 import datetime
 import os
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +56,17 @@ MONTH_STEPS = ("ingest_submissions", "ingest_comments", "current_submissions", "
 PARTIAL_KEYS = ("community", "dayofweek", "hour_utc")
 
 
-def _month(df: DataFrame, year: int, month: int) -> DataFrame:
-    return df.where((F.col("yyyy") == year) & (F.col("mm") == month))
+Month = tuple[int, int]
+
+
+def _of_months(df: DataFrame, months: list[Month]) -> DataFrame:
+    # Plain comparisons of partition columns, by which Spark skips all other months' files.
+    return df.where(reduce(or_, [(F.col("yyyy") == year) & (F.col("mm") == month) for year, month in months]))
+
+
+def _rows_per_month(df: DataFrame, months: list[Month]) -> dict[Month, int]:
+    counts = _of_months(df, months).groupBy("yyyy", "mm").count().collect()  # one row per month
+    return dict.fromkeys(months, 0) | {(r["yyyy"], r["mm"]): r["count"] for r in counts}
 
 
 def post_partials(clean: DataFrame) -> DataFrame:
@@ -147,37 +159,38 @@ class MonthlyRefresh:
         # One row per finished (month, step): months times a handful of steps.
         return {(r["yyyy"], r["mm"], r["step"]) for r in self.log().select("yyyy", "mm", "step").collect()}
 
-    def _mark(self, year: int, month: int, step: str, rows: int) -> None:
-        row = (year, month, step, int(rows), datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None))
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("log"))
+    def _mark(self, rows: list[tuple[int, int, str, int]]) -> None:
+        now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+        entries = self.spark.createDataFrame([(*row, now) for row in rows], LOG_SCHEMA)
+        entries.coalesce(1).write.mode("append").parquet(self.path("log"))
 
     def source_months(self) -> list[tuple[int, int]]:
         """Dump months present in the post source (a distinct over two partition columns)."""
         rows = self.posts.select("yyyy", "mm").where(F.col("yyyy").isNotNull() & F.col("mm").isNotNull())
         return sorted((r["yyyy"], r["mm"]) for r in rows.distinct().collect())
 
-    def run_step(self, step: str, year: int, month: int) -> int:
+    def _good(self, kind: str, months: list[Month]) -> DataFrame:
+        return _of_months(ingest.read_good(self.spark, self.path(f"ingested_{kind}"), kind), months)
+
+    def run_step(self, step: str, months: list[Month]) -> dict[Month, int]:
+        """Do one step for ``months``; returns the rows that each of them has in its output
+        (0 for upserts, whose tables are not kept by month)."""
         if step.startswith("ingest_"):
             kind = step[len("ingest_"):]
             source = self.posts if kind == "submissions" else self.comments
-            counts = ingest.ingest_rows(self.spark, _month(source, year, month), self.path(f"ingested_{kind}"), kind)
-            return counts.first()["good_rows"]
+            ingest.ingest_rows(self.spark, _of_months(source, months), self.path(f"ingested_{kind}"), kind)
+            return _rows_per_month(self._good(kind, months), months)
         if step.startswith("current_"):
             kind = step[len("current_"):]
-            good = _month(ingest.read_good(self.spark, self.path(f"ingested_{kind}"), kind), year, month)
-            snapshots.upsert_latest(self.spark, self.path(f"current_{kind}"), good, kind)
-            return 0
+            snapshots.upsert_latest(self.spark, self.path(f"current_{kind}"), self._good(kind, months), kind)
+            return dict.fromkeys(months, 0)
+        clean = clean_posts(self._good("submissions", months))
         if step == "post_partials":
-            good = _month(ingest.read_good(self.spark, self.path("ingested_submissions"), "submissions"), year, month)
-            partials = post_partials(clean_posts(good))
-            write_partitioned(partials, self.path("partials"))
-            return partials.sparkSession.read.parquet(self.path("partials")).where(
-                (F.col("yyyy") == year) & (F.col("mm") == month)
-            ).count()
+            write_partitioned(post_partials(clean), self.path("partials"))
+            return _rows_per_month(self.spark.read.parquet(self.path("partials")), months)
         if step == "clean_posts":
-            good = _month(ingest.read_good(self.spark, self.path("ingested_submissions"), "submissions"), year, month)
-            write_partitioned(clean_posts(good).select(*REPORT_COLUMNS, "yyyy", "mm"), self.path("clean_posts"))
-            return _month(self.spark.read.parquet(self.path("clean_posts")), year, month).count()
+            write_partitioned(clean.select(*REPORT_COLUMNS, "yyyy", "mm"), self.path("clean_posts"))
+            return _rows_per_month(self.spark.read.parquet(self.path("clean_posts")), months)
         raise ValueError(f"unknown step {step}")
 
     def write_reports(self) -> dict[str, int]:
@@ -188,7 +201,7 @@ class MonthlyRefresh:
         }
 
     def run(self) -> DataFrame:
-        """Process every source month with unfinished steps, then rebuild the reports if they
+        """Do every step for the source months that lack it, then rebuild the reports if they
         lack a month; return the log.
 
         That the reports hold a month is logged as a step of that month, so a run that failed
@@ -196,16 +209,14 @@ class MonthlyRefresh:
         """
         done = self._done()
         months = self.source_months()
-        for year, month in months:
-            for step in MONTH_STEPS:
-                if (year, month, step) not in done:
-                    self._mark(year, month, step, self.run_step(step, year, month))
+        for step in MONTH_STEPS:
+            pending = [month for month in months if (*month, step) not in done]
+            if pending:
+                self._mark([(*month, step, rows) for month, rows in self.run_step(step, pending).items()])
         missing = [(year, month) for year, month in months if (year, month, REPORTED) not in done]
         if missing:
-            for name, rows in self.write_reports().items():
-                self._mark(0, 0, f"report:{name}", rows)
-            for year, month in missing:
-                self._mark(year, month, REPORTED, 0)
+            written = [(0, 0, f"report:{name}", rows) for name, rows in self.write_reports().items()]
+            self._mark(written + [(*month, REPORTED, 0) for month in missing])
         return self.log()
 
 
