@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from viralytics.operators.circles import author_reply_circles, author_reply_clustering
-from viralytics.operators.rings import co_commenting_rings
+from viralytics.operators.rings import _shared_busy_posts, co_commenting_rings
 from viralytics.operators.timing import level_periods
 from viralytics.plans.recommend import recommend_communities, suggestions_come_true
 from viralytics.sources.schemas import SCHEMAS
@@ -129,3 +129,13 @@ def test_rings_match_brute_force(spark):
     found = co_commenting_rings(spark.createDataFrame(rows * 2, "link_id string, author string, created_utc bigint"))
     assert {tuple(r) for r in found.collect()} == expected
     assert ("ring0-3", "ring0-0", 4, 1, 5, 5) in expected
+
+
+def test_partners_of_a_very_active_author_take_few_rows(spark):
+    # "busy" visits 200 posts, each of 50 others the first ten of them.
+    visits = [(f"t3_{p}", "busy", 1, p + 1) for p in range(200)]
+    visits += [(f"t3_{p}", f"u{i}", 1, p + 1) for i in range(50) for p in range(10)]
+    pairs = spark.createDataFrame([("busy", f"u{i}") for i in range(50)], "a string, b string")
+    shared = _shared_busy_posts(pairs, spark.createDataFrame(visits, "link_id string, author string, slots long, place int"), 3)
+    assert sorted({r["link_id"] for r in shared.collect()}) == ["t3_0", "t3_1"]
+    assert shared.count() == 100
