@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from viralytics.llm.language_id import identify_languages, learn_dictionaries
 from viralytics.llm.licenses import full_texts, scan_licenses
 from viralytics.llm.line_dedup import drop_boilerplate
 from viralytics.llm.mixing import cycled_weights, mix_sources, repeated_documents
+from viralytics.llm import ngram_join
 from viralytics.llm.ngram_join import one_of_each_group, similar_groups
 from viralytics.llm.personal_data import find_personal_data, mask_personal_data
 from viralytics.llm.quality import keep_good
@@ -285,3 +287,11 @@ def test_empty_tables(spark):
         keep_good(none, spark.createDataFrame([], "doc_id bigint, quality int")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_common_ngrams_are_counted_over_all_texts(spark):
+    # 19,000 texts of one n-gram each: one stands in six of them, another in five.
+    place = F.when(F.col("id") < 6, "six times in all").when(F.col("id") < 11, "five times in all").otherwise(F.concat(F.lit("only once "), "id"))
+    texts = spark.range(19_000).select("id", place.alias("text"))
+    six = [int(codes[0]) for codes in ngram_join.ngram_codes(pd.Series(["six times in all"]), 4)]
+    assert ngram_join._common_codes(texts, 4, 80).tolist() == six

@@ -10,6 +10,7 @@ strangers together.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -26,11 +27,10 @@ from .components import connected_components
 
 #: Multipliers that shuffle n-gram codes into the further orders; the first order is the code itself.
 ORDERS = (0x1B873593CC9E2D51, 0x2545F4914F6CDD1D)
-#: Texts from which the common n-grams are learned, in how many of them a common one
-#: stands, and how many are kept.  This only sets the orders; all texts are compared.
-ORDER_SAMPLE = 10_000
+#: An n-gram is common if this share of all texts hold it, and at least so many texts.
+#: This only sets the orders; all texts are compared by all their n-grams.
+COMMON_SHARE = 0.0003
 COMMON_TEXTS = 3
-COMMON_LIMIT = 200_000
 #: Texts that one task compares with as many others at once.
 BLOCK = 256
 
@@ -97,19 +97,22 @@ def first_size(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     return n - (n * percent + 99) // 100 + 1
 
 
-def _common_codes(docs: DataFrame, n: int) -> np.ndarray:
-    """Codes of n-grams that stand in several texts of a sample drawn by hash."""
-    share = min(1.0, ORDER_SAMPLE / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
+def _common_codes(docs: DataFrame, n: int, percent: int) -> np.ndarray:
+    """Codes of n-grams that many of all texts hold among their first ones.
+
+    Each text counts with twice as many codes as it is looked up by, so that those which
+    take the place of common ones are known too.  Later ones need no other place.  As each
+    common code takes a share of all texts, their number doesn't grow with the texts.
+    """
 
     @F.pandas_udf("array<bigint>")
-    def codes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def early_codes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(list(ngram_codes(texts, n)), dtype=object)
+            yield pd.Series([codes[: 2 * first_size(len(codes), percent)] for codes in ngram_codes(texts, n)], dtype=object)
 
-    counts = sample.select(F.explode(codes("text")).alias("code")).groupBy("code").count()
-    often = counts.where(F.col("count") >= COMMON_TEXTS).orderBy(F.desc("count"), "code").limit(COMMON_LIMIT)
-    return np.sort(np.array([row["code"] for row in often.select("code").collect()], dtype=np.int64))
+    least = max(COMMON_TEXTS, math.ceil(COMMON_SHARE * docs.count()))
+    counts = docs.select(F.explode(early_codes("text")).alias("code")).groupBy("code").count()
+    return np.sort(np.array([row["code"] for row in counts.where(F.col("count") >= least).select("code").collect()], dtype=np.int64))
 
 
 def _overlaps(rows: np.ndarray, codes: np.ndarray, n_rows: int) -> np.ndarray:
@@ -264,7 +267,7 @@ def similar_groups(
     """
     with text_batches(docs.sparkSession):
         rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-        common = docs.sparkSession.sparkContext.broadcast(_common_codes(rows, n))
+        common = docs.sparkSession.sparkContext.broadcast(_common_codes(rows, n, percent))
 
         @F.pandas_udf("size bigint, set binary, first array<bigint>")
         def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
