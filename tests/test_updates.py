@@ -122,3 +122,11 @@ def test_partitioned_table_is_found_under_a_uri(spark, tmp_path):
     posts(spark, post(1, 1685700000), post(2, 1685700000, month=7)).write.partitionBy("yyyy", "mm").parquet(folder)
     table = read_submissions(spark, f"file://{tmp_path}")
     assert [r["id"] for r in read_month(table, 2023, 7).collect()] == ["p2"]
+
+
+def test_reading_ingested_months_shuffles_no_rows(spark, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = scratch_path(spark, "test-ingest-read")
+    ingest.ingest_rows(spark, posts(spark, post(1, 1685700000)), table, "submissions")
+    ingest.read_good(spark, table, "submissions").explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out

@@ -108,7 +108,8 @@ def read_stored(spark: SparkSession, target: str, kind: str) -> DataFrame:
     stored = _all_runs(spark, target, kind)
     latest = stored.groupBy(F.col("yyyy").alias("_y"), F.col("mm").alias("_m")).agg(F.max("run").alias("_run"))
     same = (F.col("run") == F.col("_run")) & F.col("yyyy").eqNullSafe(F.col("_y")) & F.col("mm").eqNullSafe(F.col("_m"))
-    return stored.join(latest, same, "left_semi").drop("run")
+    # One row per month.  Shuffled, all rows of a month would meet in one task.
+    return stored.join(F.broadcast(latest), same, "left_semi").drop("run")
 
 
 def read_good(spark: SparkSession, target: str, kind: str) -> DataFrame:
