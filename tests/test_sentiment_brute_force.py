@@ -9,6 +9,7 @@ import pytest
 import regex
 
 from viralytics import jobs
+from viralytics.functions.text import sentiment_tokens
 from viralytics.operators import sentiment
 from viralytics.operators.controversy import sentiment_spread
 
@@ -183,3 +184,7 @@ def test_spread_on_built_rows(spark):
     assert got["p1"]["comment_count"] == 5 and got["p1"]["is_controversial"] == 1
     assert math.isclose(got["p1"]["sentiment_variance"], 0.3)
     assert got["hot"]["sentiment_variance"] == 0.0 and got["hot"]["is_controversial"] == 0
+
+
+def test_tokens_pass_over_a_text_once(spark):
+    assert str(sentiment_tokens("text")).count("regexp_replace") == 1

@@ -56,26 +56,23 @@ def sentiment_tokens(text: str | Column, negators: Sequence[str] = NEGATORS) ->
     scope.  Everything is a linear pass of higher-order functions.
     """
     c = F.col(text) if isinstance(text, str) else text
-    neg = F.array(*[F.lit(w) for w in negators])
-    clauses = F.split(c, f"(?U)(?<={SCOPE_END})\\s+")
+    clauses = F.split(F.lower(c), f"(?U)(?<={SCOPE_END})\\s+")
 
-    def clause_info(clause: Column) -> Column:
-        # Tokens of the clause and the 1-based position of its first negator (0 if
-        # none), computed once per clause so the marking pass below stays linear.
-        toks = F.transform(F.split(clause, "(?U)\\s+"), _letters)
-        first = F.array_position(F.transform(toks, lambda t: F.array_contains(neg, t)), True)
-        return F.struct(toks.alias("toks"), first.alias("first"))
+    def clause_words(clause: Column) -> Column:
+        # Letters are kept in one pass over the clause, not piece by piece.
+        return F.array_remove(F.split(F.regexp_replace(clause, r"(?U)[^\p{L}\s]+", ""), "(?U)\\s+"), "")
+
+    def with_first(toks: Column) -> Column:
+        # The 1-based position of the first negator, 0 if there is none.
+        return F.struct(toks.alias("toks"), F.array_position(F.transform(toks, lambda t: t.isin(*negators)), True).alias("first"))
 
     def clause_tokens(info: Column) -> Column:
-        first = info["first"]
         marked = F.transform(
             info["toks"],
-            lambda t, i: F.when(
-                (first > 0) & (i + 1 > first) & ~F.array_contains(neg, t) & (t != F.lit("")),
-                F.concat(F.lit("not_"), t),
-            ).otherwise(t),
+            lambda t, i: F.when((i >= info["first"]) & ~t.isin(*negators), F.concat(F.lit("not_"), t)).otherwise(t),
         )
-        return F.filter(marked, lambda t: t != F.lit(""))
+        return F.when(info["first"] == 0, info["toks"]).otherwise(marked)
 
-    infos = F.transform(clauses, clause_info)
+    # Each step has a lambda of its own, as Spark computes what a lambda names twice twice.
+    infos = F.transform(F.transform(clauses, clause_words), with_first)
     return F.when(c.isNull(), F.lit(None)).otherwise(F.flatten(F.transform(infos, clause_tokens)))
