@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from viralytics.operators.circles import author_reply_circles, author_reply_clustering
+from viralytics.operators.influence import in_numbers, newest_authors, numbered_authors
 from viralytics.operators.rings import _shared_busy_posts, co_commenting_rings
 from viralytics.operators.timing import level_periods
 from viralytics.plans.recommend import recommend_communities, suggestions_come_true
@@ -46,6 +47,24 @@ def test_planted_circles_are_found(spark):
     assert runs[0] == {author: (group[0], 12) for group in groups for author in group}
 
 
+def test_numbers_follow_the_order_of_names(spark):
+    rows = [("b", "Z", 2), ("é", "b", 1), ("a10", "a9", 3)]
+    network = spark.createDataFrame(rows, NETWORK)
+    numbers = numbered_authors(network.selectExpr("sender as author").union(network.selectExpr("receiver")))
+    by_number = {r["no"]: r["author"] for r in numbers.collect()}
+    assert [by_number[no] for no in sorted(by_number)] == ["Z", "a10", "a9", "b", "é"]
+    back = {(by_number[r["sender"]], by_number[r["receiver"]], r["replies"]) for r in in_numbers(network, numbers).collect()}
+    assert back == set(rows)
+
+
+def test_newest_authors_ship_each_snapshot_once(spark):
+    rows = [("p", 1, "old"), ("p", 5, None), ("p", 5, "z"), ("p", 5, "y"), ("q", None, "undated"), ("q", 0, None), (None, 1, "x")]
+    newest = newest_authors(spark.createDataFrame(rows, "id string, retrieved_on bigint, author string"))
+    assert {r["id"]: r["author"] for r in newest.collect()} == {"p": "y", "q": None}
+    plan = newest._jdf.queryExecution().sparkPlan().toString() + newest._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_levels_match_a_search_of_all_divisions():
     def divisions(days, start=0):
         yield [(start, days)]
