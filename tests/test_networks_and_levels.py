@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from viralytics.operators import circles
 from viralytics.operators.circles import author_reply_circles, author_reply_clustering
 from viralytics.operators.influence import in_numbers, newest_authors, numbered_authors
 from viralytics.operators.rings import _shared_busy_posts, co_commenting_rings
@@ -47,6 +48,15 @@ def test_planted_circles_are_found(spark):
     assert runs[0] == {author: (group[0], 12) for group in groups for author in group}
 
 
+def test_rounds_of_circles_ship_no_names(spark, monkeypatch):
+    tables, write = [], circles.written
+    monkeypatch.setattr(circles, "written", lambda df, name: tables.append((name, dict(df.dtypes))) or write(df, name))
+    found = author_reply_circles(spark.createDataFrame([("a", "b", 3), ("b", "c", 1), ("x", "y", 2)], NETWORK)).collect()
+    assert {r["author"]: r["circle"] for r in found} == {"a": "a", "b": "a", "c": "a", "x": "x", "y": "x"}
+    rounds = [types for name, types in tables if name == "circles"]
+    assert rounds and not any("string" in types.values() for types in rounds)
+
+
 def test_numbers_follow_the_order_of_names(spark):
     rows = [("b", "Z", 2), ("é", "b", 1), ("a10", "a9", 3)]
     network = spark.createDataFrame(rows, NETWORK)
