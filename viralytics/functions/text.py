@@ -51,16 +51,16 @@ def sentiment_tokens(text: str | Column, negators: Sequence[str] = NEGATORS) ->
     to and including the piece that ends in ``. , ! ? ; :``; negators themselves
     are never prefixed.
 
-    The text is first cut into clauses after each piece ending in scope-closing
-    punctuation; inside a clause, every token after the first negator is in
-    scope.  Everything is a linear pass of higher-order functions.
+    Texts without a negator, most of them, are only cut into words.  Others are first cut
+    into clauses after each piece ending in scope-closing punctuation; inside a clause,
+    every token after the first negator is in scope.  Everything is a linear pass of
+    higher-order functions.
     """
     c = F.col(text) if isinstance(text, str) else text
-    clauses = F.split(F.lower(c), f"(?U)(?<={SCOPE_END})\\s+")
 
-    def clause_words(clause: Column) -> Column:
-        # Letters are kept in one pass over the clause, not piece by piece.
-        return F.array_remove(F.split(F.regexp_replace(clause, r"(?U)[^\p{L}\s]+", ""), "(?U)\\s+"), "")
+    def words(part: Column) -> Column:
+        # Letters are kept in one pass over the text, not piece by piece.
+        return F.array_remove(F.split(F.regexp_replace(part, r"(?U)[^\p{L}\s]+", ""), "(?U)\\s+"), "")
 
     def with_first(toks: Column) -> Column:
         # The 1-based position of the first negator, 0 if there is none.
@@ -74,5 +74,9 @@ def sentiment_tokens(text: str | Column, negators: Sequence[str] = NEGATORS) ->
         return F.when(info["first"] == 0, info["toks"]).otherwise(marked)
 
     # Each step has a lambda of its own, as Spark computes what a lambda names twice twice.
-    infos = F.transform(F.transform(clauses, clause_words), with_first)
-    return F.when(c.isNull(), F.lit(None)).otherwise(F.flatten(F.transform(infos, clause_tokens)))
+    def negated(lowered: Column) -> Column:
+        clauses = F.split(lowered, f"(?U)(?<={SCOPE_END})\\s+")
+        return F.flatten(F.transform(F.transform(F.transform(clauses, words), with_first), clause_tokens))
+
+    toks = words(F.lower(c))
+    return F.when(F.arrays_overlap(toks, F.array(*map(F.lit, negators))), negated(F.lower(c))).otherwise(toks)
