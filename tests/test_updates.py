@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from viralytics import session
 from viralytics.functions.columns import dayofweek_utc, hour_utc, month_utc
 from viralytics.operators import snapshots
 from viralytics.operators.sampling import first_rows
@@ -130,3 +131,20 @@ def test_reading_ingested_months_shuffles_no_rows(spark, setting, capsys):
     ingest.ingest_rows(spark, posts(spark, post(1, 1685700000)), table, "submissions")
     ingest.read_good(spark, table, "submissions").explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_upserts_of_many_rows_are_shuffled_into_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 50)
+    rows = spark.range(2000).selectExpr(
+        "cast(id as string) as id", "1L as retrieved_on", "id as score", "2024 as yyyy", "1 as mm", "'made up' as body"
+    )
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        snapshots.upsert_latest(spark, str(tmp_path), rows, "comments", delta="first")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    stored = spark.read.parquet(f"{tmp_path}/generation=000000/delta=first")
+    largest = stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert stored.count() == 2000 and largest < 100
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before

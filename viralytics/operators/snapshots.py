@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import path_exists, subfolders
+from ..session import path_exists, shuffled_for, subfolders
 
 #: Folders of a table: generations, each with its deltas.
 GENERATION = "generation"
@@ -116,7 +116,8 @@ def upsert_latest(spark: SparkSession, table: str, updates: DataFrame, kind: str
     the table's owner drops them.  One upsert may run on a table at a time.
     """
     merge = latest_submissions if kind == "submissions" else latest_comments
-    _add_delta(table, merge(updates), delta or f"u-{uuid.uuid4().hex}", lambda rows: merge(rows.drop(DELTA)))
+    with shuffled_for(spark, updates.count()):
+        _add_delta(table, merge(updates), delta or f"u-{uuid.uuid4().hex}", lambda rows: merge(rows.drop(DELTA)))
     return current_snapshots(spark, table, kind)
 
 
