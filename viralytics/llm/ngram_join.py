@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pandas.util import hash_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import written
@@ -286,13 +286,13 @@ def similar_groups(
         known = written(rows.select("id", described("text").alias("d")).select("id", "d.*"), "ngram-sets")
         usable = known.where(F.col("id").isNotNull() & (F.col("size") > 0))
         classes = written(usable.groupBy("set").agg(F.min("id").alias("one")), "equal-sets")
-        # Every n-gram is shipped once; its texts find the smallest and largest id where it arrives.
-        holders = Window.partitionBy("code")
-        met = usable.select("id", F.explode("first").alias("code")).select(
-            "id", F.min("id").over(holders).alias("at"), F.max("id").over(holders).alias("last")
-        ).where("at < last")
+        firsts = usable.select("id", F.explode("first").alias("code"))
+        met = written(
+            firsts.groupBy("code").agg(F.min("id").alias("at"), F.max("id").alias("last")).where("at < last").select("code", "at"),
+            "shared-ngrams",
+        )
         ones = classes.select(F.col("one").alias("id"))
-        meetings = written(met.select("at", "id").distinct().join(ones, "id", "left_semi"), "meetings")
+        meetings = written(firsts.join(met, "code").select("at", "id").distinct().join(ones, "id", "left_semi"), "meetings")
 
         # Two bytes of a code keep its place in the order and are enough to rule pairs out.
         brief = F.transform("first", lambda code: F.least(F.shiftright(code, _BITS - 16), F.lit(32767)).cast("smallint"))
