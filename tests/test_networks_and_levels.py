@@ -12,7 +12,9 @@ from viralytics.operators.circles import author_reply_circles, author_reply_clus
 from viralytics.operators.influence import in_numbers, newest_authors, numbered_authors
 from viralytics.operators.rings import _shared_busy_posts, co_commenting_rings
 from viralytics.operators.timing import level_periods
-from viralytics.plans.recommend import recommend_communities, suggestions_come_true
+from viralytics.plans.recommend import (
+    ALPHA, FACTORS, REGULARISATION, author_factors, recommend_communities, suggestions_come_true, sums_of_communities,
+)
 from viralytics.sources.schemas import SCHEMAS
 from viralytics.sources.tables import read_comments, stream_location
 from viralytics.streaming import jobs as streaming
@@ -116,6 +118,33 @@ def test_suggestions_stay_in_the_authors_group(spark):
     assert shares["learned"] > shares["most popular"]
 
 
+def test_author_factors_solve_the_weighted_least_squares():
+    pick = np.random.default_rng(5)
+    places = pick.standard_normal((90, FACTORS))
+    known = [np.sort(pick.choice(90, n, replace=False)) for n in (1, 3, 3, 31, 32, 70)]
+    found = author_factors(np.array([len(each) for each in known]), np.concatenate(known), places)
+    for mine, factors in zip(known, found):
+        weight = np.ones(90)
+        weight[mine] += ALPHA
+        system = (places.T * weight) @ places + REGULARISATION * len(mine) * np.eye(FACTORS)
+        assert np.allclose(factors, np.linalg.solve(system, (1 + ALPHA) * places[mine].sum(axis=0)))
+
+
+def test_more_authors_do_not_ship_more_sums(spark):
+    places = np.random.default_rng(5).standard_normal((20, FACTORS))
+    for authors in (100, 5000):
+        rows = spark.range(0, authors, 1, 2).selectExpr("array(int(id % 20), int((id + 7) % 20)) as known")
+        assert sums_of_communities(rows, places).count() == 2 * (20 + 1)
+
+
+def test_authors_in_most_communities_get_the_few_that_are_left(spark):
+    rows = [("all", c) for c in "abcd"] + [("most", c) for c in "abc"] + [("one", "a")]
+    found = recommend_communities(spark.createDataFrame(rows, "author string, community string")).collect()
+    assert sorted((r["author"], r["rank"]) for r in found) == [("most", 1), ("one", 1), ("one", 2), ("one", 3)]
+    assert {r["community"] for r in found if r["author"] == "most"} == {"d"}
+    assert recommend_communities(spark.createDataFrame([], "author string, community string")).collect() == []
+
+
 def test_streams_from_a_uri_after_a_restart_give_the_same_bursts(spark, tmp_path):
     """Comments arrive in three files under a ``file://`` root, with a restart after each."""
     data = os.path.join(DATA_ROOT, "odd")
