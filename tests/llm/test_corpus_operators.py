@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,20 @@ def test_similar_groups_match_brute_force(spark):
     assert len(found) == len(texts)
 
 
+def test_possible_copies_meet_once_however_many_groups_they_share():
+    # Texts 7 and 9 are alike and meet twice, each time with another stranger.
+    alike, strange = list(range(10, 26)), list(range(500, 516))
+    rows = [(at, id, alike if id in (7, 9) else [at, *strange]) for at in (1, 2) for id in (at, 7, 9)]
+    at, ids, lists = zip(*rows)
+    table = {"at": at, "id": ids, "low": [0] * 6, "high": [0] * 6, "size": [100] * 6}
+    lists = pa.array(lists, pa.list_(pa.int16()))
+    whole = ngram_join._still_possible(85)(pa.table(table | {"whole": [True] * 6, "codes": lists}))
+    assert {tuple(r.values()) for r in whole.to_pylist()} == {(7, 7), (7, 9)}
+    # Two blocks of a larger group see only a part of it, so its texts still meet where they did.
+    parts = ngram_join._still_possible(85)(pa.table(table | {"whole": [False] * 6, "codes": lists}))
+    assert {tuple(r.values()) for r in parts.to_pylist()} == {(1, 7), (1, 9), (2, 7), (2, 9)}
+
+
 def test_one_of_each_group_keeps_columns_and_rows_without_id(spark):
     text = " ".join(f"word{i}" for i in range(30))
     rows = [(5, text, "a", None), (2, text, "b", None), (2, text, "b", None), (None, text, "c", None), (7, None, None, None)]

@@ -185,26 +185,42 @@ def unpacked(data: bytes) -> np.ndarray:
     return wide.view(">i8").ravel().astype(np.int64) << (_BITS - 39)
 
 
+def connected_to(near: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix, the first row that it is connected with."""
+    label, before = np.arange(len(near)), None
+    while before is None or (label != before).any():
+        before = label
+        label = np.minimum(label, np.where(near, label, len(near)).min(axis=1))
+    return label
+
+
 def _groups(table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[pa.Scalar]]]:
-    """Every group in a table of several: the id it meets at, ids, sizes and code lists."""
+    """Every group in a table of several: the row of its smallest id, ids in order, sizes and code lists."""
     at, low, high, ids, sizes = (table[name].to_numpy() for name in ("at", "low", "high", "id", "size"))
     codes = table["codes"]
     order = np.lexsort((ids, high, low, at))
     keys = np.stack([at, low, high])[:, order]
     for rows in np.split(order, np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1):
         if len(rows) > 1:
-            yield at[rows[0]], ids[rows], sizes[rows], [codes[int(row)] for row in rows]
+            yield rows[0], ids[rows], sizes[rows], [codes[int(row)] for row in rows]
 
 
 def _still_possible(percent: int):
-    """Function for a table of groups: the texts that can still have a similar one in theirs."""
+    """Function for a table of groups: the texts that can still have a similar one in theirs.
+
+    They meet again at the smallest id that such pairs connect them with.  Texts that share
+    several n-grams, each with other strangers, thus meet once and not in every group.  The
+    blocks of a large group go on meeting where they did, as each two blocks see only a part.
+    """
 
     def possible(table: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-        for at, ids, sizes, lists in _groups(table):
+        at, whole = table["at"].to_numpy(), table["whole"].to_numpy()
+        for row, ids, sizes, lists in _groups(table):
             firsts = [each.values.to_numpy().astype(np.int64) for each in lists]
-            kept = ids[possible_links(sizes, firsts, percent).any(axis=1)]
-            found.append((np.full(len(kept), at), kept))
+            near = possible_links(sizes, firsts, percent)
+            kept = near.any(axis=1)
+            found.append((ids[connected_to(near)][kept] if whole[row] else np.full(kept.sum(), at[row]), ids[kept]))
         at, ids = map(np.concatenate, zip(*found))
         return pa.table({"at": at, "id": ids})
 
@@ -218,10 +234,7 @@ def _connecting_links(percent: int):
         found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
         for _, ids, sizes, lists in _groups(table):
             near = linked_sets(sizes, np.concatenate([unpacked(each.as_py()) for each in lists]), percent)
-            label, before = np.arange(len(ids)), None
-            while before is None or (label != before).any():
-                before = label
-                label = np.minimum(label, np.where(near, label, len(ids)).min(axis=1))
+            label = connected_to(near)
             joined = label != np.arange(len(ids))
             found.append((ids[label[joined]], ids[joined]))
         a, b = map(np.concatenate, zip(*found))
@@ -232,18 +245,20 @@ def _connecting_links(percent: int):
 
 def _in_blocks(meetings: DataFrame, lists: DataFrame) -> DataFrame:
     """Texts with their codes, dealt to tasks group by group.  Of a large group each two
-    blocks of texts form a group of their own; small groups travel together."""
+    blocks of texts form a group of their own; small groups travel together and are ``whole``."""
     sizes = meetings.groupBy("at").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     large = written(sizes.where("blocks > 1"), "large-groups")
     blocks = F.coalesce("blocks", F.lit(1).cast("bigint"))
     mine = F.pmod(F.xxhash64("id"), blocks)
     dealt = meetings.join(large, "at", "left").select(
-        "at", "id", mine.alias("mine"), F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("other")
+        "at", "id", (blocks == 1).alias("whole"), mine.alias("mine"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("other"),
     )
     bins = max(1, meetings.count() // BLOCK)
     low, high = F.least("mine", "other"), F.greatest("mine", "other")
     return dealt.select(
-        "at", "id", low.alias("low"), high.alias("high"), F.pmod(F.xxhash64("at", low, high), F.lit(bins)).alias("bin")
+        "at", "id", "whole", low.alias("low"), high.alias("high"),
+        F.pmod(F.xxhash64("at", low, high), F.lit(bins)).alias("bin"),
     ).join(lists, "id")
 
 
