@@ -63,8 +63,11 @@ def sentiment_tokens(text: str | Column, negators: Sequence[str] = NEGATORS) ->
         return F.array_remove(F.split(F.regexp_replace(clause, r"(?U)[^\p{L}\s]+", ""), "(?U)\\s+"), "")
 
     def with_first(toks: Column) -> Column:
-        # The 1-based position of the first negator, 0 if there is none.
-        return F.struct(toks.alias("toks"), F.array_position(F.transform(toks, lambda t: t.isin(*negators)), True).alias("first"))
+        # The 1-based position of the first negator, 0 if there is none.  Clauses
+        # without one are told apart first, as a lambda over all tokens costs much more.
+        first = F.array_position(F.transform(toks, lambda t: t.isin(*negators)), True)
+        some = F.arrays_overlap(toks, F.array(*map(F.lit, negators)))
+        return F.struct(toks.alias("toks"), F.when(some, first).otherwise(0).alias("first"))
 
     def clause_tokens(info: Column) -> Column:
         marked = F.transform(

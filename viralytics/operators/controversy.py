@@ -12,17 +12,21 @@ from .sentiment import POSITIVE, label_texts
 from ..session import spread
 
 
-def comment_sentiment_labels(comments: DataFrame, model: DataFrame) -> DataFrame:
-    """Usable comments with their sentiment label and 0/1 value (1 only for positive)."""
+def comment_sentiment_labels(comments: DataFrame, model: DataFrame, with_id: bool = True) -> DataFrame:
+    """Usable comments with their sentiment label and 0/1 value (1 only for positive).
+
+    Every column is carried along with each word of a comment.  Where only posts matter,
+    ``with_id=False`` leaves out ``comment_id``.
+    """
     rows = usable_comments(comments).select(
         F.col("id").alias("comment_id"), post_id("link_id").alias("post_id"), "body", "score"
     )
     # Tokenizing is the costly part: make sure every core gets comments to score.
     rows = spread(rows, "comment_id")
-    labelled = label_texts(rows, "body", model, keep=["comment_id", "post_id", "score"])
+    ids = ["comment_id", "post_id"] if with_id else ["post_id"]
+    labelled = label_texts(rows, "body", model, keep=[*ids, "score"])
     return labelled.select(
-        "comment_id",
-        "post_id",
+        *ids,
         "sentiment_label",
         F.when(F.col("sentiment_label") == F.lit(POSITIVE), 1.0).otherwise(0.0).alias("sentiment_num"),
         "score",

@@ -132,13 +132,16 @@ def forest_classifier() -> RandomForestClassifier:
     return RandomForestClassifier(numTrees=50, maxDepth=6, seed=SEED, labelCol="label", featuresCol="features")
 
 
-def fit_classifiers(train: DataFrame, test: DataFrame, features: Sequence[str], weighted_lr: bool,
-                    lr_iter: int) -> dict:
-    """Logistic regression on the plain community index and a forest on the capped
-    index; returns name -> (fitted model, auc, f1, accuracy)."""
-    tr, te = with_community(train, test)
-    # Written once: every fit and metric would otherwise index and join again.
-    tr, te = (written(side, "classifier-rows") for side in attach_capped(tr, te))
+def classifier_rows(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the community indexes that :func:`fit_classifiers` needs, written
+    once: every fit and metric would otherwise index and join again."""
+    tr, te = (written(side, "classifier-rows") for side in attach_capped(*with_community(train, test)))
+    return tr, te
+
+
+def fit_classifiers(tr: DataFrame, te: DataFrame, features: Sequence[str], weighted_lr: bool, lr_iter: int) -> dict:
+    """Logistic regression on the plain community index and a forest on the capped index,
+    from :func:`classifier_rows`; returns name -> (fitted model, auc, f1, accuracy)."""
     if weighted_lr:
         tr = with_class_weight(tr)
     out = {}

@@ -116,7 +116,8 @@ def viral_classifier(posts: DataFrame, out_dir: str) -> DataFrame:
     spark = posts.sparkSession
     train, test, n_train, n_test = _persisted_split(feat.viral_features(posts))
     n_viral = test.where(F.col("label") == 1.0).count()
-    fitted = models.fit_classifiers(train, test, feat.VIRAL_FEATURES, weighted_lr=True, lr_iter=10)
+    sides = models.classifier_rows(train, test)
+    fitted = models.fit_classifiers(*sides, feat.VIRAL_FEATURES, weighted_lr=True, lr_iter=10)
     rows = [(name, n_train, n_test, n_viral, auc, f1, acc) for name, (_, auc, f1, acc) in fitted.items()]
     schema = StructType(CLASSIFIER_FIELDS + [
         StructField("viral_test_rows", LongType()), StructField("auc", DoubleType()),
@@ -132,7 +133,8 @@ def controversy_classifier(feature_rows: DataFrame, out_dir: str) -> DataFrame:
     spark = feature_rows.sparkSession
     train, test, n_train, n_test = _persisted_split(feature_rows)
     n_pos = test.where(F.col("label") == 1.0).count()
-    fitted = models.fit_classifiers(train, test, feat.CONTROVERSY_FEATURES, weighted_lr=False, lr_iter=20)
+    sides = models.classifier_rows(train, test)
+    fitted = models.fit_classifiers(*sides, feat.CONTROVERSY_FEATURES, weighted_lr=False, lr_iter=20)
     rows = [(name, n_train, n_test, n_pos, auc, f1, acc) for name, (_, auc, f1, acc) in fitted.items()]
     schema = StructType(CLASSIFIER_FIELDS + [
         StructField("positive_test_rows", LongType()), StructField("auc", DoubleType()),
@@ -148,8 +150,9 @@ def compare_with_extra(feature_rows: DataFrame, base_features, extra_features, w
     """The two classifiers with and without ``extra_features`` on the same split."""
     spark = feature_rows.sparkSession
     train, test, n_train, n_test = _persisted_split(feature_rows)
-    base = models.fit_classifiers(train, test, base_features, weighted_lr, lr_iter)
-    more = models.fit_classifiers(train, test, list(base_features) + list(extra_features), weighted_lr, lr_iter)
+    sides = models.classifier_rows(train, test)
+    base = models.fit_classifiers(*sides, base_features, weighted_lr, lr_iter)
+    more = models.fit_classifiers(*sides, list(base_features) + list(extra_features), weighted_lr, lr_iter)
     rows = [(name, n_train, n_test, more[name][1], base[name][1], more[name][2], more[name][3]) for name in base]
     schema = StructType(CLASSIFIER_FIELDS + [
         StructField("auc", DoubleType()), StructField("base_auc", DoubleType()),
